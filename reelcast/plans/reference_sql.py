@@ -230,6 +230,61 @@ SELECT mid, CAST(row_number() OVER (PARTITION BY mid ORDER BY score DESC, sim_mi
        sim_mid, score
 FROM pairs WHERE score > 0.6"""
 
+FORWARD_RATING_LOG_EVENTS = f"""WITH {EVENTS}
+SELECT log_offset, regexp_replace(split_part(payload, '|', 1), {_TRIM}, '', 'g') AS record_key, payload
+FROM qualifying"""
+
+STREAM_PARSE_RATING_EVENTS = PARSE_RATING_EVENTS
+
+APPEND_LIVE_RATINGS = f"""WITH {VALID_RATINGS}, {EVENTS}
+SELECT uid, mid, score, timestamp, NULL::BIGINT AS log_offset FROM valid_ratings
+UNION ALL SELECT uid, mid, score, timestamp, log_offset FROM events"""
+
+DEDUPE_REDELIVERED_EVENTS = f"""WITH {EVENTS},
+texts AS (SELECT e.*, a.value AS text FROM events e JOIN app_logs a ON a.log_offset = e.log_offset)
+SELECT log_offset, uid, mid, score, timestamp FROM texts
+QUALIFY row_number() OVER (PARTITION BY text ORDER BY log_offset) = 1"""
+
+STREAM_MOVIE_RATING_STATS = f"""WITH {EVENTS}
+SELECT mid, count(*) AS n_events, avg(score) AS avg_score FROM events GROUP BY mid"""
+
+STREAM_HOURLY_MOVIE_COUNTS = f"""WITH {EVENTS}
+SELECT make_timestamp((timestamp - (timestamp % 3600 + 3600) % 3600) * 1000000) AS window_start, mid,
+       count(*) AS n_events, avg(score) AS avg_score
+FROM events GROUP BY 1, 2"""
+
+STREAM_TRENDING_MOVIES = f"""WITH {EVENTS},
+starts AS (
+  SELECT mid, timestamp - (timestamp % 900 + 900) % 900 - 900 * k AS start_s
+  FROM events, (VALUES (0), (1), (2), (3)) AS t(k)),
+counts AS (SELECT start_s, mid, count(*) AS n_events FROM starts GROUP BY 1, 2)
+SELECT make_timestamp(start_s * 1000000) AS window_start,
+       CAST(row_number() OVER (PARTITION BY start_s ORDER BY n_events DESC, mid) AS INTEGER) AS rank,
+       mid, n_events
+FROM counts QUALIFY rank <= 10"""
+
+STREAM_GENRE_DAILY_COUNTS = f"""WITH {CATALOG}, {GENRE_LABELS}, {EVENTS}
+SELECT CAST(make_timestamp(e.timestamp * 1000000) AS DATE) AS day, m.genre, count(*) AS n_events,
+       count(DISTINCT e.uid) AS n_users, avg(e.score) AS avg_score
+FROM events e JOIN matches m ON m.mid = e.mid GROUP BY 1, 2"""
+
+STREAM_USER_SESSIONS = f"""WITH {EVENTS},
+gaps AS (
+  SELECT uid, mid, timestamp,
+         CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY uid ORDER BY timestamp) <= 1800
+              THEN 0 ELSE 1 END AS starts_session
+  FROM events),
+numbered AS (
+  SELECT *, sum(starts_session) OVER (PARTITION BY uid ORDER BY timestamp, starts_session DESC
+                                      ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM gaps)
+SELECT uid, make_timestamp(min(timestamp) * 1000000) AS session_start,
+       make_timestamp(max(timestamp) * 1000000) AS session_end, count(*) AS n_events,
+       count(DISTINCT mid) AS n_movies
+FROM numbered GROUP BY uid, session_no"""
+
+MAINTAIN_RECENT_HISTORY = RECENT_RATINGS
+
 
 def all_reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -269,4 +324,14 @@ def all_reference_sql() -> dict[str, str]:
         "predict_ratings_from_factors": PREDICT_RATINGS_FROM_FACTORS,
         "rmse_from_factors": RMSE_FROM_FACTORS,
         "similar_movies_by_factors": SIMILAR_MOVIES_BY_FACTORS,
+        "forward_rating_log_events": FORWARD_RATING_LOG_EVENTS,
+        "stream_parse_rating_events": STREAM_PARSE_RATING_EVENTS,
+        "append_live_ratings": APPEND_LIVE_RATINGS,
+        "dedupe_redelivered_events": DEDUPE_REDELIVERED_EVENTS,
+        "stream_movie_rating_stats": STREAM_MOVIE_RATING_STATS,
+        "stream_hourly_movie_counts": STREAM_HOURLY_MOVIE_COUNTS,
+        "stream_trending_movies": STREAM_TRENDING_MOVIES,
+        "stream_genre_daily_counts": STREAM_GENRE_DAILY_COUNTS,
+        "stream_user_sessions": STREAM_USER_SESSIONS,
+        "maintain_recent_history": MAINTAIN_RECENT_HISTORY,
     }

@@ -20,8 +20,9 @@ MARKER = "MOVIE_RATING_PREFIX:"
 EVENT_COLUMNS = ["log_offset", "uid", "mid", "score", "timestamp"]
 
 
-def extract_payloads(logs: DataFrame, marker: str = MARKER) -> DataFrame:
-    """Qualifying records as ``log_offset, record_key, payload`` (plus ``logged_at``).
+def extract_payloads(logs: DataFrame, marker: str = MARKER, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Qualifying records as ``log_offset, record_key, payload`` (plus ``logged_at``
+    and any ``keep`` columns).
 
     ``record_key`` is the payload text before its first '|', trimmed, which is
     the user id of a well-formed payload; keying by it spreads records over
@@ -32,7 +33,7 @@ def extract_payloads(logs: DataFrame, marker: str = MARKER) -> DataFrame:
     return (qualifying
             .withColumn("payload", payload)
             .withColumn("record_key", trim_control(F.substring_index(F.col("payload"), "|", 1)))
-            .select("log_offset", "logged_at", "record_key", "payload"))
+            .select("log_offset", "logged_at", "record_key", "payload", *keep))
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
