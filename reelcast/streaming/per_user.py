@@ -30,10 +30,10 @@ def user_bucket(uid: F.Column, buckets: int = USER_BUCKETS) -> F.Column:
 
 def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions of each user: maximal runs whose consecutive gaps are at most
-    ``gap_seconds``. A session window of ``gap + 1`` seconds over whole-second
-    event times merges exactly those runs."""
+    ``gap_seconds``. Spark's session window extends a session by an event that
+    falls at or before the current session end, which is exactly that rule."""
     timed = events.withColumn("event_time", F.timestamp_seconds("timestamp"))
-    window = F.session_window("event_time", f"{gap_seconds + 1} seconds")
+    window = F.session_window("event_time", f"{gap_seconds} seconds")
     return (timed.groupBy("uid", window.alias("s"))
             .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
                  F.count(F.lit(1)).alias("n_events"), F.count_distinct("mid").alias("n_movies"))
@@ -66,7 +66,7 @@ def read_user_sessions(spark, location: str) -> DataFrame:
 
 def seed_history(ratings: DataFrame, location: str, k: int = R.RECENT_K) -> None:
     """Write each user's newest ``k`` file ratings as the starting history."""
-    top = top_k_per_key(R.file_history(ratings), ["uid"], R.RECENCY_ORDER, k).drop("rank")
+    top = top_k_per_key(R.file_history(ratings), ["uid"], R.recency_order(), k).drop("rank")
     versions.write_version(top.withColumn("ub", user_bucket(F.col("uid"))), location, -1)
 
 
@@ -86,7 +86,7 @@ def recent_history(logs: DataFrame, location: str, checkpoint: str, k: int = R.R
         stored = versions.read_versions(spark, location, before=batch_id)
         current = versions.latest(stored.join(touched, ["ub", "uid"], "left_semi"), ["uid"])
         merged = current.unionByName(new)
-        top = top_k_per_key(merged, ["uid"], R.RECENCY_ORDER, k).drop("rank")
+        top = top_k_per_key(merged, ["uid"], R.recency_order(), k).drop("rank")
         versions.write_version(top, location, batch_id)
 
     return run(events.writeStream.foreachBatch(write_batch), checkpoint, trigger)
@@ -94,7 +94,7 @@ def recent_history(logs: DataFrame, location: str, checkpoint: str, k: int = R.R
 
 def read_recent_history(spark, location: str) -> DataFrame:
     current = versions.latest(versions.read_versions(spark, location), ["uid"])
-    ranked = top_k_per_key(current, ["uid"], R.RECENCY_ORDER, None)
+    ranked = top_k_per_key(current, ["uid"], R.recency_order(), None)
     return ranked.select("uid", "rank", "mid", "score", "timestamp")
 
 
