@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of control characters and spaces (U+0000 to U+0020).
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # A decimal integer: optional sign, ASCII digits.
 _INTEGER = r"^[+-]?[0-9]+$"
 # A plain decimal number: optional sign, digits with an optional fraction.
@@ -22,9 +20,13 @@ _INT32_MIN, _INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 _DOUBLE_MAX = 1.7976931348623157e308
 
 
+# Every character with code point up to U+0020.
+_CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
+
+
 def trim_control(col: Column) -> Column:
-    """Remove characters with code point <= U+0020 from both ends."""
-    return F.regexp_replace(col, _EDGE_CONTROL, "")
+    """Remove characters with code point <= U+0020 from both ends (no regex)."""
+    return F.btrim(col, F.lit(_CONTROL_AND_SPACE))
 
 
 def parse_int64(col: Column) -> Column:

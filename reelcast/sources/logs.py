@@ -43,15 +43,21 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     integers within 32 bits, a decimal integer timestamp and a finite decimal
     score. Later fields are ignored; scores are not range-checked.
     """
-    fields = F.transform(F.split(F.col("payload"), r"\|", -1), trim_control)
-    enough = F.size(fields) >= 4
-    uid = F.when(enough, parse_int32(F.get(fields, 0)))
-    mid = F.when(enough, parse_int32(F.get(fields, 1)))
-    score = F.when(enough, parse_decimal(F.get(fields, 2)))
-    ts = F.when(enough, parse_int64(F.get(fields, 3)))
+    # Fields are indexed straight out of the split array and trimmed one by
+    # one: a higher-order ``transform`` would run interpreted, outside code
+    # generation, and Catalyst inlines these expressions into pushed-down
+    # filters, so every one of them must stay cheap.
+    parts = F.split(F.col("payload"), r"\|", -1)
+
+    def field(i: int) -> F.Column:
+        return trim_control(F.get(parts, i))
+
+    enough = F.size(parts) >= 4
     typed = (payloads
-             .withColumn("uid", uid).withColumn("mid", mid)
-             .withColumn("score", score).withColumn("timestamp", ts))
+             .withColumn("uid", F.when(enough, parse_int32(field(0))))
+             .withColumn("mid", F.when(enough, parse_int32(field(1))))
+             .withColumn("score", F.when(enough, parse_decimal(field(2))))
+             .withColumn("timestamp", F.when(enough, parse_int64(field(3)))))
     valid = (F.col("uid").isNotNull() & F.col("mid").isNotNull()
              & F.col("score").isNotNull() & F.col("timestamp").isNotNull())
     return typed.withColumn("valid", valid)
