@@ -285,6 +285,134 @@ FROM numbered GROUP BY uid, session_no"""
 
 MAINTAIN_RECENT_HISTORY = RECENT_RATINGS
 
+_DOT = "list_sum(list_transform(list_zip({a}, {b}), lambda x: x[1] * x[2]))"
+
+FACTOR_SIMS = """factor_vectors AS (
+  SELECT mid, features, sqrt(list_sum(list_transform(features, lambda x: x * x))) AS norm FROM movie_factors),
+unit_vectors AS (SELECT * FROM factor_vectors WHERE norm > 0),
+sims AS (
+  SELECT * FROM (
+    SELECT a.mid, b.mid AS sim_mid,
+           round(list_sum(list_transform(list_zip(a.features, b.features), lambda x: x[1] * x[2]))
+                 / (a.norm * b.norm), 9) AS score
+    FROM unit_vectors a JOIN unit_vectors b ON a.mid <> b.mid) WHERE score > 0.6)"""
+
+RECOMMEND_FROM_FACTORS = f"""WITH {VALID_RATINGS},
+u AS (SELECT * FROM user_factors WHERE uid IN (SELECT uid FROM valid_ratings)),
+m AS (SELECT * FROM movie_factors WHERE mid IN (SELECT mid FROM valid_ratings)),
+s AS (SELECT u.uid, m.mid, {_DOT.format(a="u.features", b="m.features")} AS score FROM u CROSS JOIN m)
+SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY round(score, 9) DESC, mid) AS INTEGER) AS rank,
+       mid, score
+FROM s WHERE score > 0 QUALIFY rank <= 20"""
+
+RECOMMEND_UNSEEN_FROM_FACTORS = f"""WITH {VALID_RATINGS},
+s AS (SELECT u.uid, m.mid, {_DOT.format(a="u.features", b="m.features")} AS score
+      FROM user_factors u CROSS JOIN movie_factors m
+      WHERE NOT EXISTS (SELECT 1 FROM valid_ratings r WHERE r.uid = u.uid AND r.mid = m.mid))
+SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY round(score, 9) DESC, mid) AS INTEGER) AS rank,
+       mid, score
+FROM s QUALIFY rank <= 20"""
+
+_REALTIME_BASE = """history AS (
+  SELECT uid, mid, score, timestamp, 0 AS is_event, NULL::BIGINT AS log_offset FROM valid_ratings
+  UNION ALL SELECT uid, mid, score, timestamp, 1, log_offset FROM events),
+triggers AS (SELECT uid, arg_max(mid, (timestamp, log_offset)) AS trigger_mid FROM events GROUP BY uid),
+candidates AS (
+  SELECT t.uid, s.sim_mid AS mid, s.score AS sim FROM triggers t JOIN sims s ON s.mid = t.trigger_mid
+  WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.uid = t.uid AND h.mid = s.sim_mid)
+  QUALIFY row_number() OVER (PARTITION BY t.uid ORDER BY round(s.score, 9) DESC, s.sim_mid) <= 20),
+recent AS (
+  SELECT uid, mid, score FROM history
+  QUALIFY row_number() OVER (PARTITION BY uid ORDER BY timestamp DESC, is_event DESC,
+                             log_offset DESC NULLS LAST, mid, score) <= 20),
+evidence AS (
+  SELECT c.uid, c.mid, s.score AS sim, r.score AS r_score
+  FROM candidates c JOIN recent r ON r.uid = c.uid JOIN sims s ON s.mid = c.mid AND s.sim_mid = r.mid
+  WHERE s.score > 0.7),
+priorities AS (
+  SELECT uid, mid, avg(sim * r_score)
+         + log10(greatest(count(*) FILTER (WHERE r_score > 3), 1))
+         - log10(greatest(count(*) FILTER (WHERE r_score <= 3), 1)) AS score
+  FROM evidence GROUP BY uid, mid),
+ranked AS (
+  SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY round(score, 9) DESC, mid) AS INTEGER) AS rank,
+         mid, score
+  FROM priorities)"""
+
+CANDIDATE_MOVIES = f"""WITH {VALID_RATINGS}, {EVENTS}, {FACTOR_SIMS},
+history AS (SELECT uid, mid FROM valid_ratings UNION ALL SELECT uid, mid FROM events),
+triggers AS (SELECT uid, arg_max(mid, (timestamp, log_offset)) AS trigger_mid FROM events GROUP BY uid),
+candidates AS (
+  SELECT t.uid, s.sim_mid AS mid, s.score AS sim FROM triggers t JOIN sims s ON s.mid = t.trigger_mid
+  WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.uid = t.uid AND h.mid = s.sim_mid))
+SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY round(sim, 9) DESC, mid) AS INTEGER) AS rank,
+       mid, sim
+FROM candidates QUALIFY rank <= 20"""
+
+REALTIME_RECOMMENDATIONS_BATCH = f"""WITH {VALID_RATINGS}, {EVENTS}, {FACTOR_SIMS}, {_REALTIME_BASE}
+SELECT * FROM ranked"""
+
+RUN_STREAMING_RECOMMENDER = f"""WITH {VALID_RATINGS}, {EVENTS}, {FACTOR_SIMS}, {_REALTIME_BASE}
+SELECT t.uid, coalesce(list({{'mid': r.mid, 'score': r.score}} ORDER BY r.rank) FILTER (WHERE r.mid IS NOT NULL),
+                       []) AS recs
+FROM triggers t LEFT JOIN ranked r ON r.uid = t.uid GROUP BY t.uid"""
+
+_TERMS = r"""terms AS (
+  SELECT mid, term, CAST(count(*) AS INTEGER) AS count FROM (
+    SELECT mid, unnest(regexp_split_to_array(lower(replace(genres, '|', ' ')), '\s+')) AS term FROM catalog)
+  WHERE term <> '' GROUP BY mid, term),
+n_items AS (SELECT count(*) AS n FROM catalog)"""
+
+# Bucket of each genre term under 50 Murmur3 buckets (seed 42), as the hashed jobs use.
+_BUCKETS = """buckets AS (
+  SELECT * FROM (VALUES ('action', 40), ('adventure', 19), ('animation', 43), ('comedy', 49), ('crime', 9),
+    ('documentary', 17), ('drama', 27), ('family', 23), ('fantasy', 13), ('fiction', 39), ('foreign', 46),
+    ('history', 43), ('horror', 26), ('movie', 5), ('music', 49), ('musical', 18), ('mystery', 4),
+    ('romance', 28), ('sci-fi', 46), ('science', 44), ('thriller', 36), ('tv', 0), ('war', 12),
+    ('western', 48)) AS t(term, bucket)),
+hashed AS (
+  SELECT t.mid, b.bucket, CAST(sum(t.count) AS INTEGER) AS tf FROM terms t JOIN buckets b ON b.term = t.term
+  GROUP BY t.mid, b.bucket)"""
+
+
+def _cosine_pairs(feature: str, tf: str, source: str, threshold: str = "0.6") -> str:
+    return f"""doc_freq AS (SELECT {feature}, count(*) AS df FROM {source} GROUP BY {feature}),
+weights AS (
+  SELECT s.mid, s.{feature}, s.{tf} * ln((n.n + 1.0) / (d.df + 1.0)) AS w
+  FROM {source} s JOIN doc_freq d ON d.{feature} = s.{feature} CROSS JOIN n_items n),
+norms AS (SELECT mid, sqrt(sum(w * w)) AS norm FROM weights GROUP BY mid),
+dots AS (
+  SELECT a.mid, b.mid AS sim_mid, sum(a.w * b.w) AS dot
+  FROM weights a JOIN weights b ON a.{feature} = b.{feature} AND a.mid <> b.mid GROUP BY 1, 2),
+content_sims AS (
+  SELECT * FROM (
+    SELECT d.mid, d.sim_mid, round(d.dot / (na.norm * nb.norm), 9) AS score
+    FROM dots d JOIN norms na ON na.mid = d.mid JOIN norms nb ON nb.mid = d.sim_mid
+    WHERE na.norm > 0 AND nb.norm > 0) WHERE score > {threshold})"""
+
+
+_RANKED_CONTENT = """SELECT mid, CAST(row_number() OVER (PARTITION BY mid ORDER BY score DESC, sim_mid) AS INTEGER) AS rank,
+       sim_mid, score
+FROM content_sims"""
+
+SIMILAR_MOVIES_BY_CONTENT = f"""WITH {CATALOG}, {_TERMS}, {_cosine_pairs("term", "count", "terms")}
+{_RANKED_CONTENT}"""
+
+HASHED_GENRE_TERM_FREQUENCIES = f"""WITH {CATALOG}, {_TERMS}, {_BUCKETS} SELECT mid, bucket, tf FROM hashed"""
+
+GENRE_TFIDF = f"""WITH {CATALOG}, {_TERMS}, {_BUCKETS},
+doc_freq AS (SELECT bucket, count(*) AS df FROM hashed GROUP BY bucket)
+SELECT h.mid, h.bucket, h.tf, d.df, h.tf * ln((n.n + 1.0) / (d.df + 1.0)) AS weight
+FROM hashed h JOIN doc_freq d ON d.bucket = h.bucket CROSS JOIN n_items n"""
+
+REFRESH_CONTENT_RECOMMENDATIONS = f"""WITH {CATALOG}, {_TERMS}, {_BUCKETS}, {_cosine_pairs("bucket", "tf", "hashed")}
+{_RANKED_CONTENT}"""
+
+REALTIME_RECOMMENDATIONS_CONTENT = f"""WITH {CATALOG}, {_TERMS}, {_BUCKETS},
+{_cosine_pairs("bucket", "tf", "hashed")},
+sims AS (SELECT * FROM content_sims), {VALID_RATINGS}, {EVENTS}, {_REALTIME_BASE}
+SELECT * FROM ranked"""
+
 
 def all_reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -334,4 +462,14 @@ def all_reference_sql() -> dict[str, str]:
         "stream_genre_daily_counts": STREAM_GENRE_DAILY_COUNTS,
         "stream_user_sessions": STREAM_USER_SESSIONS,
         "maintain_recent_history": MAINTAIN_RECENT_HISTORY,
+        "recommend_from_factors": RECOMMEND_FROM_FACTORS,
+        "recommend_unseen_from_factors": RECOMMEND_UNSEEN_FROM_FACTORS,
+        "candidate_movies": CANDIDATE_MOVIES,
+        "realtime_recommendations_batch": REALTIME_RECOMMENDATIONS_BATCH,
+        "similar_movies_by_content": SIMILAR_MOVIES_BY_CONTENT,
+        "hashed_genre_term_frequencies": HASHED_GENRE_TERM_FREQUENCIES,
+        "genre_tfidf": GENRE_TFIDF,
+        "refresh_content_recommendations": REFRESH_CONTENT_RECOMMENDATIONS,
+        "realtime_recommendations_content": REALTIME_RECOMMENDATIONS_CONTENT,
+        "run_streaming_recommender": RUN_STREAMING_RECOMMENDER,
     }
