@@ -41,11 +41,13 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     A line is valid with at least 10 fields and a first field that is a decimal
     integer fitting in 32 bits. Later fields are ignored; empty fields are valid.
     """
-    fields = F.transform(F.split(F.col("value"), r"\^", -1), trim_control)
-    parsed = lines.withColumn("fields", fields)
+    # The ten fields are indexed and trimmed one by one (a higher-order
+    # ``transform`` would run interpreted, outside code generation).
+    parts = F.split(F.col("value"), r"\^", -1)
+    parsed = lines.withColumn("fields", F.array(*[trim_control(F.get(parts, i)) for i in range(10)]))
     mid = parse_int32(F.get(F.col("fields"), 0))
     return (parsed
-            .withColumn("mid", F.when(F.size("fields") >= 10, mid))
+            .withColumn("mid", F.when(F.size(parts) >= 10, mid))
             .withColumn("valid", F.col("mid").isNotNull()))
 
 

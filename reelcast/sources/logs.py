@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.functions.text import parse_decimal, parse_int32, parse_int64, trim_control
+from reelcast.functions.text import trim_control
 
 # The marker the web application writes in front of a rating payload.
 MARKER = "MOVIE_RATING_PREFIX:"
@@ -36,28 +36,39 @@ def extract_payloads(logs: DataFrame, marker: str = MARKER, keep: tuple[str, ...
             .select("log_offset", "logged_at", "record_key", "payload", *keep))
 
 
+# A well-formed payload: four '|'-separated fields, each optionally padded
+# with characters up to U+0020 -- integer uid, integer mid, decimal score,
+# integer timestamp -- then optionally more fields, which are ignored.
+_PAD = r"[\x00-\x20]*"
+_INTEGER_FIELD = r"([+-]?[0-9]+)"
+_DECIMAL_FIELD = r"([+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+))"
+PAYLOAD_PATTERN = ("(?s)^" + _PAD + _INTEGER_FIELD + _PAD + r"\|" + _PAD + _INTEGER_FIELD + _PAD + r"\|"
+                   + _PAD + _DECIMAL_FIELD + _PAD + r"\|" + _PAD + _INTEGER_FIELD + _PAD + r"(?:\|.*)?\z")
+_DOUBLE_MAX = 1.7976931348623157e308
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Type each payload; ``valid`` is false for malformed ones.
 
     Valid: at least 4 '|'-separated fields after trimming, uid and mid decimal
-    integers within 32 bits, a decimal integer timestamp and a finite decimal
-    score. Later fields are ignored; scores are not range-checked.
+    integers within 32 bits, a decimal integer timestamp within 64 bits and a
+    finite decimal score. Later fields are ignored; scores are not
+    range-checked.
+
+    One anchored regular expression checks the shape and captures the fields;
+    ``try_cast`` does the range checks. Catalyst copies these expressions into
+    the validity filter it pushes below this projection, so they are kept
+    small enough for the generated code to be compiled.
     """
-    # Fields are indexed straight out of the split array and trimmed one by
-    # one: a higher-order ``transform`` would run interpreted, outside code
-    # generation, and Catalyst inlines these expressions into pushed-down
-    # filters, so every one of them must stay cheap.
-    parts = F.split(F.col("payload"), r"\|", -1)
-
-    def field(i: int) -> F.Column:
-        return trim_control(F.get(parts, i))
+    def group(i: int) -> F.Column:
+        return F.regexp_extract(F.col("payload"), PAYLOAD_PATTERN, i)
 
-    enough = F.size(parts) >= 4
+    score = group(3).try_cast("double")
     typed = (payloads
-             .withColumn("uid", F.when(enough, parse_int32(field(0))))
-             .withColumn("mid", F.when(enough, parse_int32(field(1))))
-             .withColumn("score", F.when(enough, parse_decimal(field(2))))
-             .withColumn("timestamp", F.when(enough, parse_int64(field(3)))))
+             .withColumn("uid", group(1).try_cast("int").cast("bigint"))
+             .withColumn("mid", group(2).try_cast("int").cast("bigint"))
+             .withColumn("score", F.when(score.between(-_DOUBLE_MAX, _DOUBLE_MAX), score))
+             .withColumn("timestamp", group(4).try_cast("bigint")))
     valid = (F.col("uid").isNotNull() & F.col("mid").isNotNull()
              & F.col("score").isNotNull() & F.col("timestamp").isNotNull())
     return typed.withColumn("valid", valid)
