@@ -99,7 +99,14 @@ def _pair_scorer(threshold: float, decimals: int, chunk: int, sparse: bool):
 
 def _triangle_pairs(unit: DataFrame, threshold: float, id_type: str, block_rows: int,
                     sparse: bool) -> DataFrame:
-    """Score every unordered block pair once; each group holds two blocks."""
+    """Score every unordered block pair once; each group holds two blocks.
+
+    The vectors are checkpointed first (to the session's checkpoint folder):
+    the row count that sizes the blocks and the pair job then read them once
+    instead of recomputing their lineage, and a lost executor during the
+    quadratic stage recomputes from the checkpoint, not from the raw input.
+    """
+    unit = unit.checkpoint(eager=True)
     n_blocks = block_count(unit.count(), block_rows)
     cols = ["id", "keys", "v"] if sparse else ["id", "v"]
     blocked = unit.withColumn("b", block_of("id", n_blocks))
@@ -191,6 +198,9 @@ def top_k_dot_products(users: DataFrame, items: DataFrame, k: int, positive_only
                        block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Per user, the ``k`` items with the highest dot product of factors.
 
+    Both factor sets are checkpointed first, so sizing the blocks and the
+    scoring job read them once.
+
     ``users``: ``(uid, features)``; ``items``: ``(mid, features)``;
     ``exclude``: optional ``(uid, mid)`` pairs never to recommend. Scores are
     compared after rounding to 9 decimals, ties to the lower mid;
@@ -201,8 +211,8 @@ def top_k_dot_products(users: DataFrame, items: DataFrame, k: int, positive_only
     after excluding that user's pairs inside the item block; the global top
     ``k`` is the top ``k`` of those, taken by a window group limit.
     """
-    u = users.select("uid", F.col("features").cast("array<double>").alias("v"))
-    m = items.select("mid", F.col("features").cast("array<double>").alias("v"))
+    u = users.select("uid", F.col("features").cast("array<double>").alias("v")).checkpoint(eager=True)
+    m = items.select("mid", F.col("features").cast("array<double>").alias("v")).checkpoint(eager=True)
     nb_u = block_count(u.count(), block_rows, 1)
     nb_m = block_count(m.count(), block_rows, 1)
     u = u.withColumn("ub", block_of("uid", nb_u))
