@@ -65,13 +65,17 @@ def quarantined_catalog_lines(parsed: DataFrame) -> DataFrame:
 def latest_catalog(valid_lines: DataFrame) -> DataFrame:
     """One row per mid: the valid line that comes last in the input wins.
 
-    ``max_by`` is an ordinary partial aggregate, so a mid repeated on many
-    lines is combined map-side before the shuffle.
+    Only ``(mid, position)`` is shuffled to find each mid's last line; the
+    lines themselves (with descriptions of thousands of words) are then kept
+    by a semi-join against those winners, which adaptive execution
+    broadcasts when the winner table is small, so full lines never cross a
+    shuffle just to be deduplicated.
     """
-    position = F.struct("line_file", "line_index")
-    row = F.struct(*_TEXT_FIELDS)
-    latest = valid_lines.groupBy("mid").agg(F.max_by(row, position).alias("row"))
-    return latest.select("mid", *[F.col(f"row.{c}").alias(c) for c in _TEXT_FIELDS])
+    last = valid_lines.groupBy("mid").agg(F.max(F.struct("line_file", "line_index")).alias("pos"))
+    winners = last.select("mid", F.col("pos.line_file").alias("line_file"),
+                          F.col("pos.line_index").alias("line_index"))
+    return (valid_lines.join(winners, ["mid", "line_file", "line_index"], "left_semi")
+            .select("mid", *_TEXT_FIELDS))
 
 
 def catalog_duplicate_ids(valid_lines: DataFrame) -> DataFrame:

@@ -1,31 +1,12 @@
-"""Per-user stream state recomputed for the users each micro-batch touches.
-
-Sessions, recent history and real-time lists change when any event of the
-user arrives, late ones included, and a late event can merge two sessions or
-slot into the middle of a history. Each micro-batch therefore appends its
-events to an event table and recomputes the state of the users it touched
-from their stored state and events, writing the result as that batch's
-version. Tables are partitioned by batch, and the user lookups join on a user
-bucket column so that readers scan only the buckets of the touched users.
-"""
+"""Batch definitions of per-user stream state, used to check the stream jobs
+and by batch jobs that need the same rules."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.operators import realtime as R
-from reelcast.operators.ranking import nest_ranked, top_k_per_key
-from reelcast.sources.logs import rating_events
-from reelcast.streaming import versions
-from reelcast.streaming.source import run
-
 SESSION_GAP_SECONDS = 1800
-USER_BUCKETS = 64
-
-
-def user_bucket(uid: F.Column, buckets: int = USER_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(uid), F.lit(buckets)).cast("int")
 
 
 def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -38,100 +19,3 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
             .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
                  F.count(F.lit(1)).alias("n_events"), F.count_distinct("mid").alias("n_movies"))
             .select("uid", "session_start", "session_end", "n_events", "n_movies"))
-
-
-def _events_of(spark, location: str, users: DataFrame, upto: int) -> DataFrame:
-    stored = versions.read_versions(spark, location, before=upto + 1)
-    return stored.join(users, ["ub", "uid"], "left_semi").drop(versions.BATCH_COL)
-
-
-def user_sessions(logs: DataFrame, events_location: str, sessions_location: str, checkpoint: str,
-                  gap_seconds: int = SESSION_GAP_SECONDS, trigger: str | None = None):
-    """Keep every user's sessions up to date as events arrive."""
-    events = rating_events(logs).withColumn("ub", user_bucket(F.col("uid")))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        versions.write_version(batch, events_location, batch_id)
-        touched = batch.select("ub", "uid").distinct()
-        history = _events_of(spark, events_location, touched, batch_id)
-        versions.write_version(sessions(history, gap_seconds), sessions_location, batch_id)
-
-    return run(events.writeStream.foreachBatch(write_batch), checkpoint, trigger)
-
-
-def read_user_sessions(spark, location: str) -> DataFrame:
-    return versions.latest(versions.read_versions(spark, location), ["uid"])
-
-
-def seed_history(ratings: DataFrame, location: str, k: int = R.RECENT_K) -> None:
-    """Write each user's newest ``k`` file ratings as the starting history."""
-    top = top_k_per_key(R.file_history(ratings), ["uid"], R.recency_order(), k).drop("rank")
-    versions.write_version(top.withColumn("ub", user_bucket(F.col("uid"))), location, -1)
-
-
-def recent_history(logs: DataFrame, location: str, checkpoint: str, k: int = R.RECENT_K,
-                   trigger: str | None = None):
-    """Keep each user's ``k`` newest ratings as events arrive.
-
-    The new top ``k`` of a user is the top ``k`` of their stored entries and
-    the batch's events: an entry that fell out can never come back.
-    """
-    events = rating_events(logs)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = R.event_history(batch).withColumn("ub", user_bucket(F.col("uid")))
-        touched = new.select("ub", "uid").distinct()
-        stored = versions.read_versions(spark, location, before=batch_id)
-        current = versions.latest(stored.join(touched, ["ub", "uid"], "left_semi"), ["uid"])
-        merged = current.unionByName(new)
-        top = top_k_per_key(merged, ["uid"], R.recency_order(), k).drop("rank")
-        versions.write_version(top, location, batch_id)
-
-    return run(events.writeStream.foreachBatch(write_batch), checkpoint, trigger)
-
-
-def read_recent_history(spark, location: str) -> DataFrame:
-    current = versions.latest(versions.read_versions(spark, location), ["uid"])
-    ranked = top_k_per_key(current, ["uid"], R.recency_order(), None)
-    return ranked.select("uid", "rank", "mid", "score", "timestamp")
-
-
-def seed_ratings_by_user(ratings: DataFrame, location: str) -> None:
-    """File ratings laid out by user bucket, for per-batch lookups of touched users."""
-    (ratings.select("uid", "mid", "score", "timestamp").withColumn("ub", user_bucket(F.col("uid")))
-     .write.mode("overwrite").partitionBy("ub").parquet(location))
-
-
-def streaming_recommender(logs: DataFrame, ratings_location: str, similarities_location: str,
-                          events_location: str, lists_location: str, checkpoint: str,
-                          trigger: str | None = None):
-    """Re-score the real-time list of every user with events in the batch.
-
-    Similarities are read from a stored table fixed for the life of the
-    query. For each touched user the trigger is their newest event so far and
-    the history is their file ratings plus all their events so far; a user
-    without candidates gets an empty list, which replaces any older list.
-    """
-    events = rating_events(logs).withColumn("ub", user_bucket(F.col("uid")))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        versions.write_version(batch, events_location, batch_id)
-        touched = batch.select("ub", "uid").distinct()
-        user_events = _events_of(spark, events_location, touched, batch_id)
-        user_ratings = spark.read.parquet(ratings_location).join(touched, ["ub", "uid"], "left_semi")
-        sims = spark.read.parquet(similarities_location)
-        ranked = R.realtime_recommendations(user_ratings, user_events, sims)
-        lists = nest_ranked(ranked, "uid")
-        empty = F.array().cast("array<struct<mid:bigint,score:double>>")
-        out = (touched.select("uid").join(lists, "uid", "left")
-               .select("uid", F.coalesce("recs", empty).alias("recs")))
-        versions.write_version(out, lists_location, batch_id)
-
-    return run(events.writeStream.foreachBatch(write_batch), checkpoint, trigger)
-
-
-def read_lists(spark, location: str) -> DataFrame:
-    return versions.latest(versions.read_versions(spark, location), ["uid"])

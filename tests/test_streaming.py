@@ -14,7 +14,7 @@ from reelcast.operators.ranking import nest_ranked
 from reelcast.plans.offline import similar_by_factors
 from reelcast.sources.logs import extract_payloads, quarantined_events, rating_events
 from reelcast.sources.tables import APP_LOGS
-from reelcast.streaming import aggregates, events, per_user
+from reelcast.streaming import aggregates, events, per_user, state
 from reelcast.streaming.source import read_log_stream
 from tests.compare import normalised_rows
 
@@ -101,11 +101,11 @@ def test_movie_stats_and_windows_match_batch(spark, data_root, log_parts):
 
 
 def test_sessions_match_batch(spark, data_root, log_parts):
-    work = _staged_run(spark, log_parts, lambda logs, w: per_user.user_sessions(
-        logs, f"{w}/events", f"{w}/sessions", f"{w}/ckpt"))
+    work = _staged_run(spark, log_parts, lambda logs, w: state.user_sessions_with_state(
+        rating_events(logs), f"{w}/sessions", f"{w}/ckpt"))
     want = per_user.sessions(rating_events(_batch_logs(spark, data_root)))
     cols = ["uid", "session_start", "session_end", "n_events", "n_movies"]
-    assert _rows(per_user.read_user_sessions(spark, f"{work}/sessions"), cols) == _rows(want, cols)
+    assert _rows(state.read_sessions(spark, f"{work}/sessions"), cols) == _rows(want, cols)
 
 
 def test_sessions_split_on_gaps_over_half_an_hour(spark):
@@ -115,26 +115,30 @@ def test_sessions_split_on_gaps_over_half_an_hour(spark):
     assert got == [(1, 1, 1), (1, 2, 2), (2, 1, 1)]
 
 
+def _seed(spark, ratings):
+    folder = tempfile.mkdtemp(prefix="run-seed-", dir="/tmp")
+    entries = state.history_entries(ratings)
+    entries.write.mode("overwrite").parquet(f"{folder}/entries")
+    return folder, lambda: spark.readStream.schema(entries.schema).parquet(f"{folder}/entries")
+
+
 def test_recent_history_and_recommender_match_batch(spark, data_root, log_parts):
     ratings = spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet").dropna()
-    seed = tempfile.mkdtemp(prefix="run-seed-", dir="/tmp")
-    per_user.seed_history(ratings, f"{seed}/history")
-    work = _staged_run(spark, log_parts, lambda logs, w: per_user.recent_history(
-        logs, f"{seed}/history", f"{w}/ckpt"))
+    folder, seed = _seed(spark, ratings)
+    work = _staged_run(spark, log_parts, lambda logs, w: state.recent_history_with_state(
+        rating_events(logs), seed(), f"{w}/history", f"{w}/ckpt"))
     evs = rating_events(_batch_logs(spark, data_root))
     want = R.recent_ratings(R.rating_history(ratings, evs))
     cols = ["uid", "rank", "mid", "score", "timestamp"]
-    assert _rows(per_user.read_recent_history(spark, f"{seed}/history"), cols) == _rows(want, cols)
-    del work
+    assert _rows(state.read_history(spark, f"{work}/history"), cols) == _rows(want, cols)
 
-    per_user.seed_ratings_by_user(ratings, f"{seed}/ratings")
     sims = similar_by_factors(spark.read.parquet(f"{data_root}/sf0.001/movie_factors.parquet"))
-    sims.select("mid", "sim_mid", "score").write.parquet(f"{seed}/sims")
-    work = _staged_run(spark, log_parts, lambda logs, w: per_user.streaming_recommender(
-        logs, f"{seed}/ratings", f"{seed}/sims", f"{w}/events", f"{w}/lists", f"{w}/ckpt"))
+    sims.select("mid", "sim_mid", "score").write.parquet(f"{folder}/sims")
+    work = _staged_run(spark, log_parts, lambda logs, w: state.streaming_recommender_with_state(
+        rating_events(logs), seed(), f"{folder}/sims", f"{w}/lists", f"{w}/ckpt"))
     got = {r["uid"]: [(e["mid"], round(e["score"], 6)) for e in r["recs"]]
-           for r in per_user.read_lists(spark, f"{work}/lists").collect()}
-    batch = nest_ranked(R.realtime_recommendations(ratings, evs, spark.read.parquet(f"{seed}/sims")), "uid")
+           for r in state.read_lists(spark, f"{work}/lists").collect()}
+    batch = nest_ranked(R.realtime_recommendations(ratings, evs, spark.read.parquet(f"{folder}/sims")), "uid")
     expected = {r["uid"]: [(e["mid"], round(e["score"], 6)) for e in r["recs"]] for r in batch.collect()}
     users = {r["uid"] for r in evs.select("uid").distinct().collect()}
     assert set(got) == users
