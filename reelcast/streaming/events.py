@@ -69,25 +69,14 @@ def seed_rating_table(ratings: DataFrame, table_location: str) -> None:
     versions.write_version(rows, table_location, -1)
 
 
-def dedupe_events(logs: DataFrame, location: str, checkpoint: str, trigger: str | None = None):
-    """Keep the first delivery of each distinct record text.
+def events_with_text(logs: DataFrame) -> DataFrame:
+    """Valid rating events with the full text of the record they came from."""
+    return (parse_payloads(extract_payloads(logs, keep=("value",))).filter("valid")
+            .select(F.col("value").alias("text"), "log_offset", "uid", "mid", "score", "timestamp"))
 
-    Within a batch the lowest offset of each text wins; texts already kept by
-    an earlier batch are dropped by an anti-join against the output written
-    so far, which is the deduplication state. Only earlier batches count, so
-    a replayed batch does not see its own first attempt.
-    """
-    events = (parse_payloads(extract_payloads(logs, keep=("value",))).filter("valid")
-              .select(F.col("value").alias("text"), "log_offset", "uid", "mid", "score", "timestamp"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first = (batch.groupBy("text")
-                 .agg(F.min_by(F.struct("log_offset", "uid", "mid", "score", "timestamp"),
-                               F.col("log_offset")).alias("e"))
-                 .select("text", "e.*"))
-        earlier = versions.read_versions(batch.sparkSession, location, before=batch_id)
-        if earlier is not None:
-            first = first.join(earlier.select("text"), "text", "left_anti")
-        versions.write_version(first, location, batch_id)
-
-    return run(events.writeStream.foreachBatch(write_batch), checkpoint, trigger)
+def dedupe_events(logs: DataFrame, location: str, checkpoint: str, trigger: str | None = None):
+    """Keep the first delivery of each distinct record text (see
+    :func:`reelcast.streaming.state.dedupe_with_state`)."""
+    from reelcast.streaming.state import dedupe_with_state
+    return dedupe_with_state(events_with_text(logs), location, checkpoint, trigger)
