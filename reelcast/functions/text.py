@@ -40,10 +40,6 @@ def parse_int32(col: Column) -> Column:
     return F.when(value.between(_INT32_MIN, _INT32_MAX), value)
 
 
-def is_decimal_number(col: Column) -> Column:
-    return col.rlike(_DECIMAL)
-
-
 def parse_decimal(col: Column) -> Column:
     """A finite decimal number string as double; null otherwise."""
     value = F.when(col.rlike(_DECIMAL), col.try_cast("double"))

@@ -44,5 +44,5 @@ def unnest_ranked(df: DataFrame, key: str, list_col: str = "recs", item_col: str
                   score_col: str = "score") -> DataFrame:
     """Nested lists back to long rows ``(key, rank, mid, score)``."""
     return df.select(key, F.posexplode(list_col).alias("pos", "e")).select(
-        key, (F.col("pos") + 1).alias("rank"), F.col(f"e.{item_col}").alias(item_col),
+        key, (F.col("pos") + 1).cast("int").alias("rank"), F.col(f"e.{item_col}").alias(item_col),
         F.col(f"e.{score_col}").alias(score_col))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcast.operators import collaborative as C
 from reelcast.operators.blocks import cosine_pairs_dense, top_k_dot_products
-from reelcast.operators.ranking import nest_ranked, top_k_per_key
+from reelcast.operators.ranking import nest_ranked, top_k_per_key, unnest_ranked
 from reelcast.plans import inputs
 
 USER_LIST_K = 20
@@ -91,6 +91,4 @@ def refresh_offline_recommendations(spark: SparkSession, data_dir: str, seed: in
     user_recs = top_k_dot_products(users, movies, k, positive_only=True)
     stored = inputs.store(nest_ranked(user_recs, "uid"), spark, "user_recs")
     inputs.store(nest_ranked(similar_by_factors(movies), "mid", item_col="sim_mid"), spark, "movie_recs")
-    return (stored.select("uid", F.posexplode("recs").alias("pos", "e"))
-            .select("uid", (F.col("pos") + 1).cast("int").alias("rank"),
-                    F.col("e.mid").alias("mid"), F.col("e.score").alias("score")))
+    return unnest_ranked(stored, "uid")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcast.operators import genres as G
 from reelcast.operators import statistics as S
-from reelcast.operators.ranking import nest_ranked
+from reelcast.operators.ranking import nest_ranked, unnest_ranked
 from reelcast.plans import inputs
 
 # Relative standard deviation of the approximate distinct counters.
@@ -64,9 +64,7 @@ def refresh_statistics_tables(spark: SparkSession, data_dir: str, tz: str = "UTC
     scored = S.catalog_with_scores(catalog, means)
     top = G.top_items_per_genre(G.match_genres(catalog), scored, 10)
     nested = inputs.store(nest_ranked(top, "genre"), spark, "genre_top_movies")
-    return (nested.select("genre", F.posexplode("recs").alias("pos", "e"))
-            .select("genre", (F.col("pos") + 1).cast("int").alias("rank"),
-                    F.col("e.mid").alias("mid"), F.col("e.score").alias("score")))
+    return unnest_ranked(nested, "genre")
 
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
