@@ -79,7 +79,7 @@ def test_dedupe_keeps_first_delivery(spark, data_root, log_parts):
     batch = _batch_logs(spark, data_root)
     evs = rating_events(batch).join(batch.select("log_offset", F.col("value").alias("text")), "log_offset")
     want = evs.groupBy("text").agg(F.min("log_offset").alias("log_offset")).select("log_offset")
-    assert _rows(spark.read.parquet(f"{work}/out"), ["log_offset"]) == _rows(want, ["log_offset"])
+    assert _rows(state.read_first_deliveries(spark, f"{work}/out"), ["log_offset"]) == _rows(want, ["log_offset"])
 
 
 def test_movie_stats_and_windows_match_batch(spark, data_root, log_parts):
