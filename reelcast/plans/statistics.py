@@ -10,8 +10,10 @@ from reelcast.operators import statistics as S
 from reelcast.operators.ranking import nest_ranked, unnest_ranked
 from reelcast.plans import inputs
 
-# Relative standard deviation of the approximate distinct counters.
-APPROX_RSD = 0.02
+# Size of the distinct-count sketches: 2^12 registers, about 1.6% standard
+# error once a group is large; small groups are counted exactly by the
+# sketch's coupon lists.
+SKETCH_LG_K = 12
 
 
 def movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,17 +111,24 @@ def _bounded_estimate(estimate: F.Column, n_rows: F.Column) -> F.Column:
     return F.least(F.greatest(estimate, F.lit(1)), n_rows).cast("bigint")
 
 
+def _distinct_estimate(col: str, lg_k: int) -> F.Column:
+    """HyperLogLog sketch estimate: mergeable partial aggregates of bounded size,
+    exact for small groups."""
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)))
+
+
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str,
-                                     rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie (mergeable, fixed memory)."""
+                                     lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct raters per movie, with fixed memory per movie."""
     agg = inputs.ratings(spark, data_dir).groupBy("mid").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.approx_count_distinct("uid", rsd).alias("est"))
+        F.count(F.lit(1)).alias("n_ratings"), _distinct_estimate("uid", lg_k).alias("est"))
     return agg.select("mid", "n_ratings", _bounded_estimate(F.col("est"), F.col("n_ratings")).alias("approx_users"))
 
 
-def approx_monthly_active_users(spark: SparkSession, data_dir: str, rsd: float = APPROX_RSD,
+def approx_monthly_active_users(spark: SparkSession, data_dir: str, lg_k: int = SKETCH_LG_K,
                                 tz: str = "UTC") -> DataFrame:
+    """Estimated distinct rating users per calendar month."""
     agg = S.with_yearmonth(inputs.ratings(spark, data_dir), tz).groupBy("yearmonth").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.approx_count_distinct("uid", rsd).alias("est"))
+        F.count(F.lit(1)).alias("n_ratings"), _distinct_estimate("uid", lg_k).alias("est"))
     return agg.select("yearmonth", "n_ratings",
                       _bounded_estimate(F.col("est"), F.col("n_ratings")).alias("approx_users"))
