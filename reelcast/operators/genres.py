@@ -47,31 +47,42 @@ def top_items_per_genre(matches: DataFrame, scored: DataFrame, k: int = 10) -> D
     return ranked.select("genre", "rank", "mid", "score")
 
 
+def _rated_matches(matches: DataFrame, ratings: DataFrame, keys: list[str]) -> DataFrame:
+    return ratings.select(*keys, "mid", "uid", "score").join(matches, "mid")
+
+
+def _per_label_user(matches: DataFrame, ratings: DataFrame, keys: list[str]) -> DataFrame:
+    """Ratings joined to the labels and reduced per (keys, genre, uid).
+
+    One shuffle feeds both the totals and the distinct raters; its partial
+    aggregate combines each task's rows before the shuffle, and a heavy
+    movie or label is always paired with the user in the shuffle key. The
+    join to the (genre, mid) table is broadcast by adaptive execution when
+    that table is small, and split by its skew handling otherwise.
+    """
+    return (_rated_matches(matches, ratings, keys)
+            .groupBy(*keys, "genre", "uid").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s")))
+
+
 def genre_rating_summary(matches: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per label: rated movies, rating rows, distinct raters and mean score."""
-    per_movie = ratings.groupBy("mid").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"))
-    totals = (matches.join(per_movie, "mid")
-              .groupBy("genre")
-              .agg(F.count(F.lit(1)).alias("n_movies"), F.sum("n").alias("n_ratings"),
-                   (F.sum("s") / F.sum("n")).alias("avg_score")))
-    raters = (ratings.select("mid", "uid").distinct()
-              .join(matches, "mid").select("genre", "uid").distinct()
-              .groupBy("genre").agg(F.count(F.lit(1)).alias("n_users")))
-    return totals.join(raters, "genre").select(
-        "genre", "n_movies", F.col("n_ratings").cast("bigint"), "n_users", "avg_score")
+    per_user = _per_label_user(matches, ratings, [])
+    totals = per_user.groupBy("genre").agg(
+        F.sum("n").cast("bigint").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"),
+        (F.sum("s") / F.sum("n")).alias("avg_score"))
+    # Rated movies per label come from the same ratings-to-labels join, so both
+    # branches share one exchange of the (genre, mid) table.
+    movies = (_rated_matches(matches, ratings, []).select("genre", "mid").distinct()
+              .groupBy("genre").agg(F.count(F.lit(1)).alias("n_movies")))
+    return totals.join(movies, "genre").select("genre", "n_movies", "n_ratings", "n_users", "avg_score")
 
 
 def genre_monthly_trend(matches: DataFrame, ratings_ym: DataFrame) -> DataFrame:
     """Per (yearmonth, label): rating rows, distinct raters and mean score."""
-    per_movie = ratings_ym.groupBy("yearmonth", "mid").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"))
-    totals = (matches.join(per_movie, "mid").groupBy("yearmonth", "genre")
-              .agg(F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_score")))
-    raters = (ratings_ym.select("yearmonth", "mid", "uid").distinct()
-              .join(matches, "mid").select("yearmonth", "genre", "uid").distinct()
-              .groupBy("yearmonth", "genre").agg(F.count(F.lit(1)).alias("n_users")))
-    return totals.join(raters, ["yearmonth", "genre"]).select(
-        "yearmonth", "genre", F.col("n_ratings").cast("bigint"), "n_users", "avg_score")
+    per_user = _per_label_user(matches, ratings_ym, ["yearmonth"])
+    return per_user.groupBy("yearmonth", "genre").agg(
+        F.sum("n").cast("bigint").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"),
+        (F.sum("s") / F.sum("n")).alias("avg_score"))
 
 
 def user_genre_affinity(matches: DataFrame, ratings: DataFrame) -> DataFrame:
