@@ -69,3 +69,22 @@ def test_factor_similarity_is_symmetric(spark, data_root):
     assert pairs
     assert all(pairs.get((b, a)) == s for (a, b), s in pairs.items())
     assert all(a != b and s > 0.6 for (a, b), s in pairs.items())
+
+
+def test_dense_and_sparse_cosine_agree(spark):
+    from reelcast.operators.blocks import cosine_pairs_dense, cosine_pairs_sparse
+    rng = np.random.default_rng(5)
+    dense = []
+    for i in range(50):
+        v = rng.standard_normal(6)
+        v[rng.random(6) < 0.5] = 0.0
+        dense.append((i, [float(x) for x in v]))
+    dense_df = spark.createDataFrame(dense, "mid bigint, features array<double>")
+    sparse_rows = [(str(i), [str(j) for j, x in enumerate(v) if x != 0.0], [x for x in v if x != 0.0])
+                   for i, v in dense]
+    sparse_df = spark.createDataFrame(sparse_rows, "id string, keys array<string>, weights array<double>")
+    a = sorted((r["id"], r["other"], round(r["score"], 9))
+               for r in cosine_pairs_dense(dense_df, 0.3, id_col="mid", block_rows=9).collect())
+    b = sorted((int(r["id"]), int(r["other"]), round(r["score"], 9))
+               for r in cosine_pairs_sparse(sparse_df, 0.3, block_rows=13).collect())
+    assert a and a == b
