@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reelcast.functions.vectors import l2_norm
 from reelcast.operators.ranking import SCORE_DECIMALS, rounded_desc, top_k_per_key
+from reelcast.session import cut_lineage
 
 DEFAULT_BLOCK_ROWS = 8192
 MIN_BLOCKS = 4
@@ -101,12 +102,12 @@ def _triangle_pairs(unit: DataFrame, threshold: float, id_type: str, block_rows:
                     sparse: bool) -> DataFrame:
     """Score every unordered block pair once; each group holds two blocks.
 
-    The vectors are checkpointed first (to the session's checkpoint folder):
+    The vectors are checkpointed first (to the session's shared work folder):
     the row count that sizes the blocks and the pair job then read them once
     instead of recomputing their lineage, and a lost executor during the
     quadratic stage recomputes from the checkpoint, not from the raw input.
     """
-    unit = unit.checkpoint(eager=True)
+    unit = cut_lineage(unit)
     n_blocks = block_count(unit.count(), block_rows)
     cols = ["id", "keys", "v"] if sparse else ["id", "v"]
     blocked = unit.withColumn("b", block_of("id", n_blocks))
@@ -211,8 +212,8 @@ def top_k_dot_products(users: DataFrame, items: DataFrame, k: int, positive_only
     after excluding that user's pairs inside the item block; the global top
     ``k`` is the top ``k`` of those, taken by a window group limit.
     """
-    u = users.select("uid", F.col("features").cast("array<double>").alias("v")).checkpoint(eager=True)
-    m = items.select("mid", F.col("features").cast("array<double>").alias("v")).checkpoint(eager=True)
+    u = cut_lineage(users.select("uid", F.col("features").cast("array<double>").alias("v")))
+    m = cut_lineage(items.select("mid", F.col("features").cast("array<double>").alias("v")))
     nb_u = block_count(u.count(), block_rows, 1)
     nb_m = block_count(m.count(), block_rows, 1)
     u = u.withColumn("ub", block_of("uid", nb_u))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here is planned for: adaptive execution re-plans joins and
 # splits skewed partitions at runtime, and all calendar work is done in UTC.
@@ -31,18 +31,17 @@ def build_session(app_name: str = "reelcast", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints and job state.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory;
-    jobs that keep state or cut lineage need one and fail clearly without it.
+    In order: ``spark.checkpoint.dir`` (or the context's checkpoint
+    directory), then ``spark.sql.streaming.checkpointLocation``, then a
+    subfolder of the SQL warehouse, which clusters configure as shared
+    storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.streaming.checkpointLocation", None))
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (a shared folder "
-            "every executor can reach) before running stateful jobs")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/reelcast-work"
     return root.rstrip("/")
 
 
@@ -55,3 +54,19 @@ def store_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a streaming job (sink plus checkpoint)."""
     return f"{checkpoint_root(spark)}/reelcast-runs/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in shared storage and continue from there.
+
+    A reliable checkpoint when the context has a checkpoint directory,
+    otherwise a parquet table written under :func:`checkpoint_root`. Later
+    actions read the stored rows instead of recomputing the lineage, and a
+    lost executor recomputes from them.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    location = new_run_folder(spark, "lineage")
+    df.write.parquet(location)
+    return spark.read.parquet(location)
