@@ -106,3 +106,12 @@ def test_movie_profiles_cover_the_catalog(spark, small):
         assert row["factor_neighbors"] == [m for _, m in sorted(neighbours.get(mid, []))]
         assert (row["n_ratings"] == 0) == (row["avg_score"] is None)
         assert len(row["content_neighbors"]) <= 10
+
+
+def test_strict_loading_stops_on_bad_rows(spark, data_root):
+    odd = f"{data_root}/odd"
+    with pytest.raises(ValueError):
+        loading.load_ratings(spark, odd, on_error="fail")
+    with pytest.raises(ValueError):
+        loading.load_movie_catalog(spark, odd, on_error="fail")
+    assert loading.load_ratings(spark, odd).count() > 0
