@@ -218,14 +218,20 @@ def top_k_dot_products(users: DataFrame, items: DataFrame, k: int, positive_only
     nb_m = block_count(m.count(), block_rows, 1)
     u = u.withColumn("ub", block_of("uid", nb_u))
     m = m.withColumn("mb", block_of("mid", nb_m))
-    u_rep = u.withColumn("mb", F.explode(F.sequence(F.lit(0), F.lit(nb_m - 1))))
     if exclude is not None:
-        seen = (exclude.select("uid", "mid").distinct()
-                .withColumn("mb", block_of("mid", nb_m))
-                .groupBy("uid", "mb").agg(F.collect_list("mid").alias("seen")))
-        u_rep = u_rep.join(seen, ["uid", "mb"], "left")
+        # Each user's excluded movies, grouped by movie block, are attached to
+        # the user before replication, so the replicated vectors cross only
+        # the one shuffle of the block co-group.
+        per_block = (exclude.select("uid", "mid").distinct()
+                     .withColumn("mb", block_of("mid", nb_m))
+                     .groupBy("uid", "mb").agg(F.collect_list("mid").alias("mids")))
+        seen = per_block.groupBy("uid").agg(
+            F.map_from_entries(F.collect_list(F.struct("mb", "mids"))).alias("seen_by_block"))
+        u = u.join(seen, "uid", "left")
     else:
-        u_rep = u_rep.withColumn("seen", F.lit(None).cast("array<bigint>"))
+        u = u.withColumn("seen_by_block", F.lit(None).cast("map<int,array<bigint>>"))
+    u_rep = (u.withColumn("mb", F.explode(F.sequence(F.lit(0), F.lit(nb_m - 1))))
+             .withColumn("seen", F.element_at(F.col("seen_by_block"), F.col("mb"))))
     m_rep = m.withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(nb_u - 1))))
     u_rep = u_rep.select("ub", "mb", "uid", "v", "seen")
     m_rep = m_rep.select("ub", "mb", "mid", "v")
