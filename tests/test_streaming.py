@@ -143,3 +143,21 @@ def test_recent_history_and_recommender_match_batch(spark, data_root, log_parts)
     users = {r["uid"] for r in evs.select("uid").distinct().collect()}
     assert set(got) == users
     assert {u: v for u, v in got.items() if v} == expected
+
+
+def test_processing_time_trigger_runs_continuously(spark, data_root, log_parts):
+    source = tempfile.mkdtemp(prefix="run-src-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
+    for path in log_parts:
+        os.link(path, os.path.join(source, os.path.basename(path)))
+    logs = read_log_stream(spark, source, "app_logs-*.parquet", max_files_per_trigger=2)
+    query = aggregates.movie_rating_stats(logs, f"{work}/stats", f"{work}/ckpt", trigger="1 second")
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    evs = rating_events(_batch_logs(spark, data_root))
+    want = evs.groupBy("mid").agg(F.count(F.lit(1)).alias("n_events"), F.avg("score").alias("avg_score"))
+    cols = ["mid", "n_events", "avg_score"]
+    assert _rows(aggregates.read_movie_rating_stats(spark, f"{work}/stats"), cols) == _rows(want, cols)
