@@ -67,9 +67,11 @@ def latest_catalog(valid_lines: DataFrame) -> DataFrame:
 
     Only ``(mid, position)`` is shuffled to find each mid's last line; the
     lines themselves (with descriptions of thousands of words) are then kept
-    by a semi-join against those winners, which adaptive execution
-    broadcasts when the winner table is small, so full lines never cross a
-    shuffle just to be deduplicated.
+    by a semi-join against those winners. While the winner table (one small
+    row per movie) is under the broadcast threshold, adaptive execution
+    broadcasts it and full lines never cross a shuffle; beyond it the lines
+    are shuffled once, as a grouped ``max_by`` would. On tiny catalogs the
+    extra stage costs a fraction of a second.
     """
     last = valid_lines.groupBy("mid").agg(F.max(F.struct("line_file", "line_index")).alias("pos"))
     winners = last.select("mid", F.col("pos.line_file").alias("line_file"),
