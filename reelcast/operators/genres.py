@@ -86,11 +86,10 @@ def genre_monthly_trend(matches: DataFrame, ratings_ym: DataFrame) -> DataFrame:
 
 
 def user_genre_affinity(matches: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per (uid, label): rating rows and mean score."""
-    per_pair = ratings.groupBy("uid", "mid").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"))
-    return (per_pair.join(matches, "mid").groupBy("uid", "genre")
-            .agg(F.sum("n").cast("bigint").alias("n_ratings"),
-                 (F.sum("s") / F.sum("n")).alias("avg_score")))
+    """Per (uid, label): rating rows and mean score (one shuffle, partial-aggregated)."""
+    return (_per_label_user(matches, ratings, [])
+            .select("uid", "genre", F.col("n").cast("bigint").alias("n_ratings"),
+                    (F.col("s") / F.col("n")).alias("avg_score")))
 
 
 def catalog_genre_inventory(matches: DataFrame, ratings: DataFrame,
