@@ -115,3 +115,21 @@ def test_strict_loading_stops_on_bad_rows(spark, data_root):
     with pytest.raises(ValueError):
         loading.load_movie_catalog(spark, odd, on_error="fail")
     assert loading.load_ratings(spark, odd).count() > 0
+
+
+def test_similarity_agreement_counts_overlaps(spark, small):
+    from reelcast.plans.content import hashed_content_similarities
+    got = {r["mid"]: r for r in quality.similarity_agreement(spark, small).collect()}
+    catalog_mids = {r["mid"] for r in inputs.catalog(spark, small).select("mid").collect()}
+    factor, content = {}, {}
+    for r in offline.similar_movies_by_factors(spark, small).filter("rank <= 10").collect():
+        factor.setdefault(r["mid"], set()).add(r["sim_mid"])
+    for r in hashed_content_similarities(inputs.catalog(spark, small)).filter("rank <= 10").collect():
+        content.setdefault(r["mid"], set()).add(r["sim_mid"])
+    expected = {m for m in set(factor) | set(content) if m in catalog_mids}
+    assert set(got) == expected
+    for mid in expected:
+        f, c = factor.get(mid, set()), content.get(mid, set())
+        row = got[mid]
+        assert (row["n_factor"], row["n_content"], row["n_common"]) == (len(f), len(c), len(f & c))
+        assert row["jaccard"] == pytest.approx(len(f & c) / len(f | c))
