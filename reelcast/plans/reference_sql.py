@@ -413,6 +413,21 @@ REALTIME_RECOMMENDATIONS_CONTENT = f"""WITH {CATALOG}, {_TERMS}, {_BUCKETS},
 sims AS (SELECT * FROM content_sims), {VALID_RATINGS}, {EVENTS}, {_REALTIME_BASE}
 SELECT * FROM ranked"""
 
+SIMILARITY_AGREEMENT = f"""WITH {CATALOG}, {_TERMS}, {_BUCKETS}, {_cosine_pairs("bucket", "tf", "hashed")},
+{FACTOR_SIMS},
+factor_top AS (
+  SELECT mid, sim_mid FROM sims
+  QUALIFY row_number() OVER (PARTITION BY mid ORDER BY score DESC, sim_mid) <= 10),
+content_top AS (
+  SELECT mid, sim_mid FROM content_sims
+  QUALIFY row_number() OVER (PARTITION BY mid ORDER BY score DESC, sim_mid) <= 10),
+pairs AS (
+  SELECT coalesce(f.mid, c.mid) AS mid, f.sim_mid IS NOT NULL AS f, c.sim_mid IS NOT NULL AS c
+  FROM factor_top f FULL OUTER JOIN content_top c ON c.mid = f.mid AND c.sim_mid = f.sim_mid)
+SELECT mid, count(*) FILTER (WHERE f) AS n_factor, count(*) FILTER (WHERE c) AS n_content,
+       count(*) FILTER (WHERE f AND c) AS n_common, count(*) FILTER (WHERE f AND c) / count(*) AS jaccard
+FROM pairs WHERE mid IN (SELECT mid FROM catalog) GROUP BY mid"""
+
 
 def all_reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -472,4 +487,5 @@ def all_reference_sql() -> dict[str, str]:
         "refresh_content_recommendations": REFRESH_CONTENT_RECOMMENDATIONS,
         "realtime_recommendations_content": REALTIME_RECOMMENDATIONS_CONTENT,
         "run_streaming_recommender": RUN_STREAMING_RECOMMENDER,
+        "similarity_agreement": SIMILARITY_AGREEMENT,
     }
