@@ -38,7 +38,8 @@ def movie_rating_stats(logs: DataFrame, location: str, checkpoint: str, trigger:
 
 
 def read_movie_rating_stats(spark, location: str) -> DataFrame:
-    current = versions.latest(versions.read_versions(spark, location), ["mid"])
+    stored = versions.read_versions(spark, location, schema="mid bigint, n_events bigint, score_sum double")
+    current = versions.latest(stored, ["mid"])
     return current.select("mid", "n_events", (F.col("score_sum") / F.col("n_events")).alias("avg_score"))
 
 
@@ -56,7 +57,9 @@ def windowed_movie_counts(logs: DataFrame, location: str, checkpoint: str, lengt
 
 
 def read_windowed_counts(spark, location: str) -> DataFrame:
-    current = versions.latest(versions.read_versions(spark, location), ["window_start", "mid"])
+    stored = versions.read_versions(
+        spark, location, schema="window_start timestamp, mid bigint, n_events bigint, score_sum double")
+    current = versions.latest(stored, ["window_start", "mid"])
     return current.select("window_start", "mid", "n_events",
                           (F.col("score_sum") / F.col("n_events")).alias("avg_score"))
 
@@ -81,7 +84,9 @@ def genre_day_user_counts(logs: DataFrame, matches: DataFrame, location: str, ch
 
 
 def read_genre_daily_counts(spark, location: str) -> DataFrame:
-    current = versions.latest(versions.read_versions(spark, location), ["day", "genre", "uid"])
+    stored = versions.read_versions(
+        spark, location, schema="day date, genre string, uid bigint, n bigint, s double")
+    current = versions.latest(stored, ["day", "genre", "uid"])
     return current.groupBy("day", "genre").agg(
         F.sum("n").cast("bigint").alias("n_events"), F.count(F.lit(1)).alias("n_users"),
         (F.sum("s") / F.sum("n")).alias("avg_score"))

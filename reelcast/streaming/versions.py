@@ -30,11 +30,17 @@ def _exists(spark: SparkSession, location: str) -> bool:
     return fs.exists(path)
 
 
-def read_versions(spark: SparkSession, location: str, before: int | None = None) -> DataFrame | None:
-    """All versions written so far (only batches before ``before`` if given)."""
+def read_versions(spark: SparkSession, location: str, before: int | None = None,
+                  schema: str | None = None) -> DataFrame | None:
+    """All versions written so far (only batches before ``before`` if given).
+
+    With ``schema`` (the rows' DDL, without the batch column) a table that no
+    batch has written to yet reads as empty instead of failing.
+    """
+    full = f"{schema}, {BATCH_COL} bigint" if schema else None
     if not _exists(spark, location):
-        return None
-    df = spark.read.parquet(location)
+        return spark.createDataFrame([], full) if full else None
+    df = spark.read.schema(full).parquet(location) if full else spark.read.parquet(location)
     return df if before is None else df.filter(F.col(BATCH_COL) < before)
 
 

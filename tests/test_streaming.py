@@ -161,3 +161,32 @@ def test_processing_time_trigger_runs_continuously(spark, data_root, log_parts):
     want = evs.groupBy("mid").agg(F.count(F.lit(1)).alias("n_events"), F.avg("score").alias("avg_score"))
     cols = ["mid", "n_events", "avg_score"]
     assert _rows(aggregates.read_movie_rating_stats(spark, f"{work}/stats"), cols) == _rows(want, cols)
+
+
+def test_streams_without_events_give_empty_results(spark):
+    # Made-up log records for the test: none carries a rating payload.
+    folder = tempfile.mkdtemp(prefix="run-quiet-", dir="/tmp")
+    rows = [(1, "INFO started"), (2, None), (3, "DEBUG MOVIE_RATING form opened for 7")]
+    (spark.createDataFrame(rows, "log_offset bigint, value string")
+     .withColumn("logged_at", F.current_timestamp()).select("log_offset", "logged_at", "value")
+     .coalesce(1).write.parquet(f"{folder}/app_logs-0.parquet"))
+    work = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
+
+    def logs():
+        return read_log_stream(spark, f"{folder}/app_logs-0.parquet", "*.parquet")
+
+    ratings = spark.createDataFrame([(1, 2, 4.0, 10)], "uid bigint, mid bigint, score double, timestamp bigint")
+    seed_folder = f"{work}/seed"
+    state.history_entries(ratings).write.parquet(seed_folder)
+    seed = spark.readStream.schema(state.history_entries(ratings).schema).parquet(seed_folder)
+    sims = f"{work}/sims"
+    spark.createDataFrame([], "mid bigint, sim_mid bigint, score double").write.parquet(sims)
+
+    aggregates.movie_rating_stats(logs(), f"{work}/stats", f"{work}/c1")
+    assert aggregates.read_movie_rating_stats(spark, f"{work}/stats").count() == 0
+    state.user_sessions_with_state(rating_events(logs()), f"{work}/sessions", f"{work}/c2")
+    assert state.read_sessions(spark, f"{work}/sessions").count() == 0
+    events.dedupe_events(logs(), f"{work}/dedupe", f"{work}/c3")
+    assert state.read_first_deliveries(spark, f"{work}/dedupe").count() == 0
+    state.streaming_recommender_with_state(rating_events(logs()), seed, sims, f"{work}/lists", f"{work}/c4")
+    assert state.read_lists(spark, f"{work}/lists").count() == 0
