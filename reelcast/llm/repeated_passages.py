@@ -169,14 +169,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     unclear = (repeated.filter("unclear").groupBy(*ROW_KEY)
                .agg(F.collect_set(F.struct("start", "edges")).alias("spans")))
-    edges = cut_lineage(docs.join(unclear, ROW_KEY).select(*ROW_KEY, "_text", "spans")
-                        .mapInArrow(lambda it: _edges_of(it, window_words, anchor_words), EDGES_SCHEMA))
+    # Not stored: as part of one query with the last join, both read the same shuffle of the texts.
+    edges = (docs.join(unclear, ROW_KEY).select("_id", "_text", *ROW_KEY, "spans")
+             .mapInArrow(lambda it: _edges_of(it, window_words, anchor_words), EDGES_SCHEMA))
     twice = edges.groupBy("anchor", "edge").count().filter("count > 1").drop("count")
     single = edges.join(twice, ["anchor", "edge"]).select(*ROW_KEY, "start", F.lit(1).alias("edges"))
 
     spans = (repeated.filter("not unclear").select(*ROW_KEY, "start", "edges").unionByName(single)
              .groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "edges")).alias("spans")))
-    return (docs.join(spans, ROW_KEY, "left").select("_id", "_text", "spans")
+    return (docs.join(spans, ROW_KEY, "left").select("_id", "_text", *ROW_KEY, "spans")
             .mapInArrow(lambda it: _kept(it, window_words),
                         f"_id {id_type}, n_words long, n_removed long, kept_text string")
             .withColumnRenamed("_id", id_col))
