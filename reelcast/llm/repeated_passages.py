@@ -15,8 +15,8 @@ compacted:
 4. Source coordinates of all repeated edges go back to their documents, which
    drop the words that these edges cover.
 
-Results are exact: a word goes if and only if it lies in a run of
-``window_words`` words that also starts elsewhere in the corpus.
+So a word goes if and only if it lies in a run of ``window_words`` words that also
+starts elsewhere in the corpus. Runs are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -28,12 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.llm.documents import ROW_KEY, read_documents, with_row_key
+from reelcast.llm.documents import ROW_KEY, join_groups, read_documents, with_row_key
 from reelcast.llm.words import TextSlice, find_words, fold, hash_windows, hash_words, sliding_min, text_slices
 from reelcast.session import cut_lineage
 
 PATHS_SCHEMA = "_row_id long, _row_text long, start int, edges int, anchor long, path long, loops boolean"
-EDGES_SCHEMA = "_row_id long, _row_text long, start int, anchor long, edge long"
+EDGES_SCHEMA = "_row_id long, _row_text long, start int, edge long"
 
 
 def _edges(part: TextSlice, window_words: int, anchor_words: int) -> tuple[np.ndarray, ...]:
@@ -108,7 +108,7 @@ def _edges_of(batches: Iterator[pa.RecordBatch], window_words: int, anchor_words
         row_id, row_text = (batch.column(k).to_numpy() for k in ROW_KEY)
         spans = _Spans(batch.column("spans"))
         for part in text_slices(batch.column("_text")):
-            at, first, row, anchors, edges = _edges(part, window_words, anchor_words)
+            at, first, row, _, edges = _edges(part, window_words, anchor_words)
             start, wanted = at - first, np.zeros(len(at), dtype=bool)
             bounds = np.searchsorted(row, np.arange(len(part.offsets)))
             for r, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
@@ -116,8 +116,8 @@ def _edges_of(batches: Iterator[pa.RecordBatch], window_words: int, anchor_words
             row = row[wanted] + part.first_row
             yield pa.RecordBatch.from_arrays([
                 pa.array(row_id[row]), pa.array(row_text[row]), pa.array(start[wanted].astype(np.int32)),
-                pa.array(anchors[wanted].view(np.int64)), pa.array(edges[wanted].view(np.int64)),
-            ], names=["_row_id", "_row_text", "start", "anchor", "edge"])
+                pa.array(edges[wanted].view(np.int64)),
+            ], names=["_row_id", "_row_text", "start", "edge"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
@@ -165,15 +165,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     (F.min("path") != F.max("path")).alias("branches"))
                .filter("copies > 1 or loops")
                .select("anchor", (F.col("branches") | F.col("loops")).alias("unclear")))
-    repeated = cut_lineage(paths.join(anchors, "anchor").select(*ROW_KEY, "start", "edges", "unclear"))
+    repeated = cut_lineage(join_groups(paths, anchors, "anchor").select(*ROW_KEY, "start", "edges", "unclear"))
 
     unclear = (repeated.filter("unclear").groupBy(*ROW_KEY)
                .agg(F.collect_set(F.struct("start", "edges")).alias("spans")))
     # Not stored: as part of one query with the last join, both read the same shuffle of the texts.
     edges = (docs.join(unclear, ROW_KEY).select("_id", "_text", *ROW_KEY, "spans")
              .mapInArrow(lambda it: _edges_of(it, window_words, anchor_words), EDGES_SCHEMA))
-    twice = edges.groupBy("anchor", "edge").count().filter("count > 1").drop("count")
-    single = edges.join(twice, ["anchor", "edge"]).select(*ROW_KEY, "start", F.lit(1).alias("edges"))
+    twice = edges.groupBy("edge").count().filter("count > 1").drop("count")
+    single = join_groups(edges, twice, "edge").select(*ROW_KEY, "start", F.lit(1).alias("edges"))
 
     spans = (repeated.filter("not unclear").select(*ROW_KEY, "start", "edges").unionByName(single)
              .groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "edges")).alias("spans")))
