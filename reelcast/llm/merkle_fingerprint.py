@@ -12,6 +12,8 @@ share measure how alike the texts are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,24 +30,31 @@ def _hash(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text column; null counts as empty."""
-    def node(parts: Column, separator: str, end: str) -> Column:
-        """Joins (hash, written) parts and puts the hash over them in front."""
-        top = _hash(F.array_join(F.transform(parts, lambda p: p["hash"]), ""))
-        below = F.array_join(F.transform(parts, lambda p: p["written"]), separator)
-        return F.struct(top.alias("hash"), F.concat(F.substring(top, 1, PART_DIGITS), F.lit(end), below).alias("written"))
+    def written(parts: Column, separator: str) -> Column:
+        return F.array_join(F.transform(parts, lambda p: p["written"]), separator)
+
+    def over(parts: Column) -> Column:
+        """The hash over the hashes of some parts."""
+        return _hash(F.array_join(F.transform(parts, lambda p: p["hash"]), ""))
+
+    def node(parts: Column, end: str, separator: str) -> Column:
+        return _with(parts, lambda p: _with(over(p), lambda top: F.struct(
+            top.alias("hash"), F.concat(F.substring(top, 1, PART_DIGITS), F.lit(end), written(p, separator)).alias("written"))))
 
     def phrase(words: Column) -> Column:
-        return F.transform(F.array(_hash(words)), lambda h: F.struct(h.alias("hash"), F.substring(h, 1, PART_DIGITS).alias("written")))[0]
+        return _with(_hash(words), lambda h: F.struct(h.alias("hash"), F.substring(h, 1, PART_DIGITS).alias("written")))
 
-    paragraph = lambda p: node(F.transform(F.regexp_extract_all(p, F.lit(PHRASE), F.lit(0)), phrase), "", ".")
-    section = lambda s: node(F.transform(F.split(s, "\n"), paragraph), ",", ":")
+    paragraph = lambda p: node(F.transform(F.regexp_extract_all(p, F.lit(PHRASE), F.lit(0)), phrase), ".", "")
+    section = lambda s: node(F.transform(F.split(s, "\n"), paragraph), ":", ",")
     sections = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), section)
-    tree = F.transform(F.array(sections), lambda parts: F.concat(
-        _hash(F.array_join(F.transform(parts, lambda p: p["hash"]), "")), F.lit("/"),
-        F.array_join(F.transform(parts, lambda p: p["written"]), "/")))
-    return tree[0]
+    return _with(sections, lambda p: F.concat(over(p), F.lit("/"), written(p, "/")))
 
 
 def _phrases(tree: Column) -> Column:
@@ -56,20 +65,22 @@ def _phrases(tree: Column) -> Column:
 
 def likeness(one: Column, other: Column) -> Column:
     """How much two fingerprints share: 1 for equal texts, else the share of common phrases among all of both."""
-    a, b = _phrases(one), _phrases(other)
-    shared = 2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
+    shared = _with(F.struct(_phrases(one).alias("a"), _phrases(other).alias("b")), lambda t: 2 * F.size(
+        F.array_intersect(t["a"], t["b"])) / (F.size(t["a"]) + F.size(t["b"])))
     return F.when(F.substring(one, 1, 64) == F.substring(other, 1, 64), 1.0).otherwise(shared)
 
 
 def differing_paragraphs(one: Column, other: Column) -> Column:
     """The numbers, from 0 across all sections, of paragraphs of the first text that the second lacks."""
     paragraphs = lambda tree: F.regexp_extract_all(tree, F.lit(rf"([0-9a-f]{{{PART_DIGITS}}})\."), F.lit(1))
-    return F.transform(F.array(F.struct(paragraphs(one).alias("a"), paragraphs(other).alias("b"))), lambda t: F.filter(
-        F.transform(t["a"], lambda p, i: F.when(~F.array_contains(t["b"], p), i)), lambda i: i.isNotNull()))[0]
+    return _with(F.struct(paragraphs(one).alias("a"), paragraphs(other).alias("b")), lambda t: F.filter(
+        F.transform(t["a"], lambda p, i: F.when(~F.array_contains(t["b"], p), i)), lambda i: i.isNotNull()))
 
 
 def next_rows(docs: DataFrame) -> DataFrame:
-    """For each different row key, the key (``next_id``, ``next_text``) of the next ``_id``; the last is followed by the first.
+    """For each different row, its ``_id`` and row key and the key (``next_id``, ``next_text``) of the next by ``_id``.
+
+    The last is followed by the first.
 
     Only ids and hashes are sorted, over all partitions. Within each, a window
     finds the next row, and a table with one row per partition leads from one to
@@ -85,8 +96,8 @@ def next_rows(docs: DataFrame) -> DataFrame:
     firsts = firsts.select("part", F.coalesce(F.lead("first").over(follow), F.first("first").over(follow)).alias("after"))
     within = rows.withColumn("next", F.lead(key).over(Window.partitionBy("part").orderBy(*order)))
     after = F.coalesce("next", F.struct(*(F.col(f"after.{k}").alias(k) for k in ROW_KEY)))
-    return within.join(firsts, "part").select(*ROW_KEY, after.alias("next")).select(
-        *ROW_KEY, F.col(f"next.{ROW_KEY[0]}").alias("next_id"), F.col(f"next.{ROW_KEY[1]}").alias("next_text"))
+    return within.join(firsts, "part").select(*order, after.alias("next")).select(
+        *order, F.col(f"next.{ROW_KEY[0]}").alias("next_id"), F.col(f"next.{ROW_KEY[1]}").alias("next_text"))
 
 
 def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -104,9 +115,14 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     one document, and every row is returned.
     """
     docs = with_row_key(docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text")), "_id", "_text")
-    following = next_rows(docs).join(docs.dropDuplicates(ROW_KEY).select(
-        F.col(ROW_KEY[0]).alias("next_id"), F.col(ROW_KEY[1]).alias("next_text"), F.col("_text").alias("following")), ["next_id", "next_text"])
-    both = docs.join(following.select(*ROW_KEY, "following"), ROW_KEY)
+    # Both joins take the same columns of the texts, and so read one shuffle of them.
+    texts = docs.select(*ROW_KEY, "_text")
+    own = ["own_id", "own_text"]
+    pairs = next_rows(docs).withColumnsRenamed(dict(zip(ROW_KEY, own, strict=True))).withColumnsRenamed(
+        {"next_id": ROW_KEY[0], "next_text": ROW_KEY[1]})
+    following = pairs.join(texts, ROW_KEY).select("_id", *own, F.col("_text").alias("following")).dropDuplicates(own)
+    following = following.withColumnsRenamed(dict(zip(own, ROW_KEY, strict=True)))
+    both = texts.join(following, ROW_KEY)
     n = F.length("_text")
     moved = F.floor(n / 4).cast("int")
     both = once(both, "edited", F.concat(F.substring("_text", F.lit(1), n - moved), F.substring("following", F.lit(1), moved)))
