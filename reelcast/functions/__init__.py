@@ -1,12 +1,12 @@
 """Column expressions shared by the operators: all JVM-side, codegen-friendly."""
 
 from reelcast.functions.text import (
-    parse_decimal, parse_int32, parse_int64, trim_control, unicode_lower,
+    parse_int32, parse_int64, parse_number, trim_control, unicode_lower,
 )
-from reelcast.functions.time import epoch_day, epoch_seconds_day, yearmonth
-from reelcast.functions.vectors import dot, l2_norm, scale
+from reelcast.functions.time import epoch_day, has_calendar_time, yearmonth
+from reelcast.functions.vectors import dot, l2_norm
 
 __all__ = [
-    "dot", "epoch_day", "epoch_seconds_day", "l2_norm", "parse_decimal", "parse_int32",
-    "parse_int64", "scale", "trim_control", "unicode_lower", "yearmonth",
+    "dot", "epoch_day", "has_calendar_time", "l2_norm", "parse_int32", "parse_int64",
+    "parse_number", "trim_control", "unicode_lower", "yearmonth",
 ]

@@ -8,13 +8,13 @@ with an optional sign, and numbers must be finite decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal integer: optional sign, ASCII digits.
-_INTEGER = r"^[+-]?[0-9]+$"
-# A plain decimal number: optional sign, digits with an optional fraction.
-_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_INTEGER = r"\A[+-]?[0-9]+\z"
+# A decimal number: optional sign, digits with an optional fraction and exponent.
+_NUMBER = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INT32_MIN, _INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 _DOUBLE_MAX = 1.7976931348623157e308
@@ -40,12 +40,22 @@ def parse_int32(col: Column) -> Column:
     return F.when(value.between(_INT32_MIN, _INT32_MAX), value)
 
 
-def parse_decimal(col: Column) -> Column:
-    """A finite decimal number string as double; null otherwise."""
-    value = F.when(col.rlike(_DECIMAL), col.try_cast("double"))
+def parse_number(col: Column) -> Column:
+    """A finite decimal number string, exponent allowed, as double; null otherwise."""
+    value = F.when(col.rlike(_NUMBER), col.try_cast("double"))
     return F.when(value.between(-_DOUBLE_MAX, _DOUBLE_MAX), value)
 
 
+def fields_of(lines: DataFrame, n: int) -> DataFrame:
+    """Split ``value`` on commas into ``f1`` to ``fn``, all null where there are fewer fields."""
+    fields = F.split("value", ",", n + 1)
+    return lines.select("value", *(F.when(F.size(fields) >= n, F.get(fields, i)).alias(f"f{i + 1}") for i in range(n)))
+
+
 def unicode_lower(col: Column) -> Column:
-    """Lower-case by the Unicode default mapping, one character at a time."""
-    return F.lower(col)
+    """Lower-case by the Unicode default mapping, one character at a time.
+
+    For whole strings, Java turns a capital sigma at the end of a word into
+    another letter than elsewhere, so it is mapped first.
+    """
+    return F.lower(F.translate(col, "\u03a3", "\u03c3"))

@@ -18,9 +18,15 @@ HALF_STARS = [x / 2 for x in range(1, 11)]
 
 
 def with_yearmonth(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Add ``yearmonth``, null for a time that no calendar shows."""
     return ratings.withColumn("yearmonth", yearmonth(F.col("timestamp"), tz))
 
 
+def with_known_month(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Ratings with their month, without those that have none."""
+    return with_yearmonth(ratings, tz).filter(F.col("yearmonth").isNotNull())
+
+
 def popularity(ratings: DataFrame) -> DataFrame:
     """Rating rows per movie."""
     return ratings.groupBy("mid").agg(F.count(F.lit(1)).alias("count"))
@@ -28,7 +34,7 @@ def popularity(ratings: DataFrame) -> DataFrame:
 
 def monthly_popularity(ratings: DataFrame, tz: str = "UTC", sort: bool = True) -> DataFrame:
     """Rating rows per (yearmonth, mid) over all months, newest month first."""
-    counts = with_yearmonth(ratings, tz).groupBy("yearmonth", "mid").agg(
+    counts = with_known_month(ratings, tz).groupBy("yearmonth", "mid").agg(
         F.count(F.lit(1)).alias("count"))
     if sort:
         counts = counts.orderBy(F.desc("yearmonth"), F.desc("count"), F.asc("mid"))
@@ -46,7 +52,7 @@ def catalog_with_scores(catalog: DataFrame, means: DataFrame) -> DataFrame:
 
 
 def monthly_average_scores(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
-    return (with_yearmonth(ratings, tz).groupBy("yearmonth", "mid")
+    return (with_known_month(ratings, tz).groupBy("yearmonth", "mid")
             .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("score").alias("avg_score")))
 
 

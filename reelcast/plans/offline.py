@@ -9,6 +9,7 @@ from reelcast.operators import collaborative as C
 from reelcast.operators.blocks import cosine_pairs_dense, top_k_dot_products
 from reelcast.operators.ranking import nest_ranked, top_k_per_key, unnest_ranked
 from reelcast.plans import inputs
+from reelcast.session import cut_lineage
 
 USER_LIST_K = 20
 SIMILARITY_THRESHOLD = 0.6
@@ -51,13 +52,13 @@ def recommend_from_factors(spark: SparkSession, data_dir: str, k: int = USER_LIS
 
 def recommend_unseen_from_factors(spark: SparkSession, data_dir: str, k: int = USER_LIST_K) -> DataFrame:
     """Top ``k`` predictions per user with factors over movies they never rated."""
-    ratings = inputs.ratings(spark, data_dir)
-    return top_k_dot_products(inputs.user_factors(spark, data_dir), inputs.movie_factors(spark, data_dir),
-                              k, positive_only=False, exclude=ratings.select("uid", "mid"))
+    users = inputs.user_factors(spark, data_dir)
+    seen = inputs.ratings(spark, data_dir).select("uid", "mid").join(users, "uid", "left_semi")
+    return top_k_dot_products(users, inputs.movie_factors(spark, data_dir), k, positive_only=False, exclude=seen)
 
 
 def split_ratings(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    split = C.split_ratings(inputs.ratings(spark, data_dir, with_position=True), seed=seed)
+    split = C.split_ratings(inputs.ratings(spark, data_dir), seed=seed)
     return split.select("uid", "mid", "score", "timestamp", "side")
 
 
@@ -68,9 +69,7 @@ def fit_als_factors(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
 
 def evaluate_als_grid(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Split once, fit the nine grid settings on the training side, score each on the test side."""
-    split = inputs.store(C.split_ratings(inputs.ratings(spark, data_dir, with_position=True), seed=seed)
-                         .select("uid", "mid", "score", "timestamp", "side"),
-                         spark, "als_grid_split", partition_by=["side"])
+    split = cut_lineage(C.split_ratings(inputs.ratings(spark, data_dir), seed=seed))
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
     return C.evaluate_grid(train, test, seed=seed)

@@ -76,7 +76,7 @@ def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_monthly_trend(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     return G.genre_monthly_trend(G.match_genres(inputs.catalog(spark, data_dir)),
-                                 S.with_yearmonth(inputs.ratings(spark, data_dir), tz))
+                                 S.with_known_month(inputs.ratings(spark, data_dir), tz))
 
 
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str,
 def approx_monthly_active_users(spark: SparkSession, data_dir: str, lg_k: int = SKETCH_LG_K,
                                 tz: str = "UTC") -> DataFrame:
     """Estimated distinct rating users per calendar month."""
-    agg = S.with_yearmonth(inputs.ratings(spark, data_dir), tz).groupBy("yearmonth").agg(
+    agg = S.with_known_month(inputs.ratings(spark, data_dir), tz).groupBy("yearmonth").agg(
         F.count(F.lit(1)).alias("n_ratings"), _distinct_estimate("uid", lg_k).alias("est"))
     return agg.select("yearmonth", "n_ratings",
                       _bounded_estimate(F.col("est"), F.col("n_ratings")).alias("approx_users"))

@@ -14,6 +14,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Keeps the state of streams on disk instead of in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 STORE_CONF_KEY = "reelcast.store.dir"
@@ -34,13 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
     In order: ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory), then ``spark.sql.streaming.checkpointLocation``, then a
-    subfolder of the SQL warehouse, which clusters configure as shared
-    storage.
+    directory), then ``spark.sql.streaming.checkpointLocation``. A local
+    session may do without and uses a subfolder of the SQL warehouse; on a
+    cluster, whose machines may not share that, one has to be set.
     """
     root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
             or spark.conf.get("spark.sql.streaming.checkpointLocation", None))
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/reelcast-work"
     return root.rstrip("/")
 

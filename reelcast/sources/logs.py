@@ -56,19 +56,17 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     range-checked.
 
     One anchored regular expression checks the shape and captures the fields;
-    ``try_cast`` does the range checks. Catalyst copies these expressions into
-    the validity filter it pushes below this projection, so they are kept
-    small enough for the generated code to be compiled.
+    ``try_cast`` does the range checks. The fields are generated columns, which
+    Catalyst does not copy into the validity filter, so each is matched once.
     """
-    def group(i: int) -> F.Column:
-        return F.regexp_extract(F.col("payload"), PAYLOAD_PATTERN, i)
-
-    score = group(3).try_cast("double")
-    typed = (payloads
-             .withColumn("uid", group(1).try_cast("int").cast("bigint"))
-             .withColumn("mid", group(2).try_cast("int").cast("bigint"))
+    fields = F.struct(*(F.regexp_extract(F.col("payload"), PAYLOAD_PATTERN, i).alias(f"_f{i}") for i in range(1, 5)))
+    score = F.col("_f3").try_cast("double")
+    typed = (payloads.select("*", F.inline(F.array(fields)))
+             .withColumn("uid", F.col("_f1").try_cast("int").cast("bigint"))
+             .withColumn("mid", F.col("_f2").try_cast("int").cast("bigint"))
              .withColumn("score", F.when(score.between(-_DOUBLE_MAX, _DOUBLE_MAX), score))
-             .withColumn("timestamp", group(4).try_cast("bigint")))
+             .withColumn("timestamp", F.col("_f4").try_cast("bigint"))
+             .drop("_f1", "_f2", "_f3", "_f4"))
     valid = (F.col("uid").isNotNull() & F.col("mid").isNotNull()
              & F.col("score").isNotNull() & F.col("timestamp").isNotNull())
     return typed.withColumn("valid", valid)

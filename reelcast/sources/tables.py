@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +61,20 @@ def write_table(df: DataFrame, location: str, fmt: str = "parquet",
     writer.save(location)
 
 
+def new_version(location: str) -> str:
+    """A folder for a new version of the table at ``location``; later versions have greater names."""
+    return f"{location}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_version(spark: SparkSession, location: str) -> str:
+    """The folder of the newest complete version of the table at ``location``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location}/version-*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
+        raise FileNotFoundError(f"no complete version of {location}")
+    return max(str(f.getPath().getParent()) for f in found)
+
+
 def read_table(spark: SparkSession, location: str, fmt: str = "parquet",
                schema: T.StructType | None = None,
                options: dict[str, str] | None = None) -> DataFrame:

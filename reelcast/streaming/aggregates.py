@@ -5,6 +5,8 @@ Each micro-batch emits only the keys it changed (update mode) and writes them
 as that batch's version; readers take each key's newest version. No watermark
 is set by default, because late events of any age must still reach their
 window; ``allowed_lateness`` bounds the state when older windows may close.
+Windows and days leave out events whose time no calendar shows (see
+:func:`reelcast.streaming.events.quarantine_untimed_events`).
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcast.functions.time import has_calendar_time
 from reelcast.operators.ranking import top_k_per_key
 from reelcast.sources.logs import rating_events
 from reelcast.streaming import versions
@@ -19,7 +22,7 @@ from reelcast.streaming.source import run
 
 
 def _event_time(events: DataFrame, allowed_lateness: str | None) -> DataFrame:
-    timed = events.withColumn("event_time", F.timestamp_seconds("timestamp"))
+    timed = events.filter(has_calendar_time(F.col("timestamp"))).withColumn("event_time", F.timestamp_seconds("timestamp"))
     return timed.withWatermark("event_time", allowed_lateness) if allowed_lateness else timed
 
 
@@ -75,7 +78,7 @@ def genre_day_user_counts(logs: DataFrame, matches: DataFrame, location: str, ch
     """Events per (UTC day, genre label, user), joining the stream to the static
     (genre, mid) table read once. Keeping the user in the key makes the
     distinct-user count exact when the versions are rolled up."""
-    events = rating_events(logs).withColumn(
+    events = rating_events(logs).filter(has_calendar_time(F.col("timestamp"))).withColumn(
         "day", F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
     counts = (events.join(matches, "mid").groupBy("day", "genre", "uid")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s")))

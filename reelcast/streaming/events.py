@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.sources.logs import extract_payloads, parse_payloads
+from reelcast.functions.time import has_calendar_time
+from reelcast.sources.logs import extract_payloads, parse_payloads, rating_events
 from reelcast.streaming import versions
 from reelcast.streaming.source import run
 
 
+#: Columns of the rating table that takes up live ratings; file ratings have no offset.
+LIVE_RATINGS = "uid bigint, mid bigint, score double, timestamp bigint, log_offset bigint"
+
+
 def publish_payloads(logs: DataFrame, location: str, checkpoint: str, fmt: str = "parquet",
                      options: dict[str, str] | None = None, trigger: str | None = None):
     """Publish each qualifying record's payload keyed by its user field.
@@ -65,18 +70,32 @@ def append_events_to_ratings(logs: DataFrame, table_location: str, checkpoint: s
 
 
 def seed_rating_table(ratings: DataFrame, table_location: str) -> None:
+    """Put the file ratings into the table, unless an earlier run has done so."""
+    stored = versions.read_versions(ratings.sparkSession, table_location, schema=LIVE_RATINGS)
+    if not stored.filter(F.col(versions.BATCH_COL) == -1).isEmpty():
+        return
     rows = ratings.select("uid", "mid", "score", "timestamp", F.lit(None).cast("bigint").alias("log_offset"))
     versions.write_version(rows, table_location, -1)
 
 
-def events_with_text(logs: DataFrame) -> DataFrame:
-    """Valid rating events with the full text of the record they came from."""
+def quarantine_untimed_events(logs: DataFrame, location: str, checkpoint: str, trigger: str | None = None):
+    """Set aside the events whose time no calendar shows, which windows and days leave out."""
+    untimed = rating_events(logs).filter(~has_calendar_time(F.col("timestamp")))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        versions.write_version(batch, location, batch_id)
+
+    return run(untimed.writeStream.foreachBatch(write_batch), checkpoint, trigger)
+
+
+def events_with_digest(logs: DataFrame) -> DataFrame:
+    """Valid rating events with a digest of the full text of the record they came from."""
     return (parse_payloads(extract_payloads(logs, keep=("value",))).filter("valid")
-            .select(F.col("value").alias("text"), "log_offset", "uid", "mid", "score", "timestamp"))
+            .select(F.sha2("value", 256).alias("digest"), "log_offset", "uid", "mid", "score", "timestamp"))
 
 
 def dedupe_events(logs: DataFrame, location: str, checkpoint: str, trigger: str | None = None):
     """Keep the first delivery of each distinct record text (see
     :func:`reelcast.streaming.state.dedupe_with_state`)."""
     from reelcast.streaming.state import dedupe_with_state
-    return dedupe_with_state(events_with_text(logs), location, checkpoint, trigger)
+    return dedupe_with_state(events_with_digest(logs), location, checkpoint, trigger)

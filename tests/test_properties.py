@@ -46,13 +46,13 @@ def test_top_k_matches_brute_force_for_any_block_size(spark):
 
 
 def test_split_is_complete_reproducible_and_partition_free(spark):
-    rows = [(i % 50, i % 17, float(i % 10) / 2, 1000 + i, "f", i) for i in range(5000)]
-    rows += rows[:100]  # repeated rows draw independently
-    df = spark.createDataFrame(rows, "uid bigint, mid bigint, score double, timestamp bigint, "
-                                     "row_file string, row_index bigint")
+    rows = [(i % 50, i % 17, float(i % 10) / 2, 1000 + i) for i in range(5000)]
+    rows += rows[:100] * 3  # repeated rows draw independently
+    schema = "uid bigint, mid bigint, score double, timestamp bigint"
+    df = spark.createDataFrame(rows, schema)
     a = C.split_ratings(df, seed=3)
-    b = C.split_ratings(df.repartition(7), seed=3)
-    key = ["uid", "mid", "score", "timestamp", "row_file", "row_index", "side"]
+    b = C.split_ratings(spark.createDataFrame(rows[::-1], schema).repartition(7), seed=3)
+    key = ["uid", "mid", "score", "timestamp", "side"]
     assert sorted(tuple(r) for r in a.select(*key).collect()) == sorted(tuple(r) for r in b.select(*key).collect())
     n = a.count()
     assert n == len(rows)

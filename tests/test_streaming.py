@@ -115,27 +115,20 @@ def test_sessions_split_on_gaps_over_half_an_hour(spark):
     assert got == [(1, 1, 1), (1, 2, 2), (2, 1, 1)]
 
 
-def _seed(spark, ratings):
-    folder = tempfile.mkdtemp(prefix="run-seed-", dir="/tmp")
-    entries = state.history_entries(ratings)
-    entries.write.mode("overwrite").parquet(f"{folder}/entries")
-    return folder, lambda: spark.readStream.schema(entries.schema).parquet(f"{folder}/entries")
-
-
 def test_recent_history_and_recommender_match_batch(spark, data_root, log_parts):
     ratings = spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet").dropna()
-    folder, seed = _seed(spark, ratings)
+    folder = tempfile.mkdtemp(prefix="run-sims-", dir="/tmp")
     work = _staged_run(spark, log_parts, lambda logs, w: state.recent_history_with_state(
-        rating_events(logs), seed(), f"{w}/history", f"{w}/ckpt"))
+        rating_events(logs), ratings, f"{w}/history", f"{w}/ckpt"))
     evs = rating_events(_batch_logs(spark, data_root))
     want = R.recent_ratings(R.rating_history(ratings, evs))
     cols = ["uid", "rank", "mid", "score", "timestamp"]
-    assert _rows(state.read_history(spark, f"{work}/history"), cols) == _rows(want, cols)
+    assert _rows(state.read_history(spark, f"{work}/history", ratings), cols) == _rows(want, cols)
 
     sims = similar_by_factors(spark.read.parquet(f"{data_root}/sf0.001/movie_factors.parquet"))
     sims.select("mid", "sim_mid", "score").write.parquet(f"{folder}/sims")
     work = _staged_run(spark, log_parts, lambda logs, w: state.streaming_recommender_with_state(
-        rating_events(logs), seed(), f"{folder}/sims", f"{w}/lists", f"{w}/ckpt"))
+        rating_events(logs), ratings, f"{folder}/sims", f"{w}/lists", f"{w}/ckpt"))
     got = {r["uid"]: [(e["mid"], round(e["score"], 6)) for e in r["recs"]]
            for r in state.read_lists(spark, f"{work}/lists").collect()}
     batch = nest_ranked(R.realtime_recommendations(ratings, evs, spark.read.parquet(f"{folder}/sims")), "uid")
@@ -173,12 +166,9 @@ def test_streams_without_events_give_empty_results(spark):
     work = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
 
     def logs():
-        return read_log_stream(spark, f"{folder}/app_logs-0.parquet", "*.parquet")
+        return read_log_stream(spark, folder)
 
     ratings = spark.createDataFrame([(1, 2, 4.0, 10)], "uid bigint, mid bigint, score double, timestamp bigint")
-    seed_folder = f"{work}/seed"
-    state.history_entries(ratings).write.parquet(seed_folder)
-    seed = spark.readStream.schema(state.history_entries(ratings).schema).parquet(seed_folder)
     sims = f"{work}/sims"
     spark.createDataFrame([], "mid bigint, sim_mid bigint, score double").write.parquet(sims)
 
@@ -188,5 +178,5 @@ def test_streams_without_events_give_empty_results(spark):
     assert state.read_sessions(spark, f"{work}/sessions").count() == 0
     events.dedupe_events(logs(), f"{work}/dedupe", f"{work}/c3")
     assert state.read_first_deliveries(spark, f"{work}/dedupe").count() == 0
-    state.streaming_recommender_with_state(rating_events(logs()), seed, sims, f"{work}/lists", f"{work}/c4")
+    state.streaming_recommender_with_state(rating_events(logs()), ratings, sims, f"{work}/lists", f"{work}/c4")
     assert state.read_lists(spark, f"{work}/lists").count() == 0
