@@ -5,10 +5,9 @@ so 'Music' matches 'Musical' and 'Science' matches 'Science Fiction' but not
 'Sci-Fi'. The label list is a fixed, small literal table, so it is broadcast
 and matched by a nested-loop join that streams the catalog once.
 
-Rollups that count ratings under labels pre-aggregate the ratings per movie
-(or per movie and user) before joining to the (genre, mid) pairs, so the
-join and the shuffle after it carry one row per movie or pair, not per
-rating, and a heavily rated movie adds no skew.
+Rollups that count ratings under labels join them to the (genre, mid) pairs
+and combine them per label and user within each task, so what is shuffled is a
+row per pair, and neither a heavily rated movie nor a common label adds skew.
 """
 
 from __future__ import annotations
@@ -47,10 +46,6 @@ def top_items_per_genre(matches: DataFrame, scored: DataFrame, k: int = 10) -> D
     return ranked.select("genre", "rank", "mid", "score")
 
 
-def _rated_matches(matches: DataFrame, ratings: DataFrame, keys: list[str]) -> DataFrame:
-    return ratings.select(*keys, "mid", "uid", "score").join(matches, "mid")
-
-
 def _per_label_user(matches: DataFrame, ratings: DataFrame, keys: list[str]) -> DataFrame:
     """Ratings joined to the labels and reduced per (keys, genre, uid).
 
@@ -60,7 +55,7 @@ def _per_label_user(matches: DataFrame, ratings: DataFrame, keys: list[str]) ->
     join to the (genre, mid) table is broadcast by adaptive execution when
     that table is small, and split by its skew handling otherwise.
     """
-    return (_rated_matches(matches, ratings, keys)
+    return (ratings.select(*keys, "mid", "uid", "score").join(matches, "mid")
             .groupBy(*keys, "genre", "uid").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s")))
 
 
@@ -70,9 +65,7 @@ def genre_rating_summary(matches: DataFrame, ratings: DataFrame) -> DataFrame:
     totals = per_user.groupBy("genre").agg(
         F.sum("n").cast("bigint").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"),
         (F.sum("s") / F.sum("n")).alias("avg_score"))
-    # Rated movies per label come from the same ratings-to-labels join, so both
-    # branches share one exchange of the (genre, mid) table.
-    movies = (_rated_matches(matches, ratings, []).select("genre", "mid").distinct()
+    movies = (matches.join(ratings.select("mid").distinct(), "mid", "left_semi")
               .groupBy("genre").agg(F.count(F.lit(1)).alias("n_movies")))
     return totals.join(movies, "genre").select("genre", "n_movies", "n_ratings", "n_users", "avg_score")
 
