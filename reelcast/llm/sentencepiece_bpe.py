@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -28,11 +29,12 @@ from pyspark.sql import functions as F
 from reelcast.llm.documents import read_documents
 
 SPACE = "▁"  # stands for a space in pieces
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 MODEL_FILE = "piece_bpe_32k.model"
-#: Words and pairs of pieces that a worker remembers before it starts anew.
-REMEMBERED = 200_000
+#: Words, and pairs of pieces, that a worker remembers before it forgets some.
+REMEMBERED, REMEMBERED_PAIRS = 300_000, 500_000
 #: Output rows are sent on after about so many ids or characters.
-SEND_AFTER = 4_000_000
+SEND_AFTER = 3_000_000
 
 
 class Vocabulary(NamedTuple):
@@ -67,21 +69,28 @@ class Codec:
     """Encodes and decodes single texts."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.pieces, self.first_byte = vocabulary.pieces, vocabulary.first_byte
-        of_bytes = range(self.first_byte, self.first_byte + 256)
-        normal = [i for i in range(len(self.pieces)) if i not in vocabulary.special and i not in of_bytes]
-        self.ids = {self.pieces[i]: i for i in normal}
-        self.scores = {self.pieces[i]: vocabulary.scores[i] for i in normal}
-        self.automaton = ahocorasick.Automaton()
-        for piece, i in self.ids.items():
-            if self._merge(piece) == [piece]:
-                self.automaton.add_word(piece, (i, len(piece)))
-        self.automaton.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.vocabulary, self.pieces, self.first_byte = vocabulary, vocabulary.pieces, vocabulary.first_byte
+        self.pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.bytes_of = [b"" if i in vocabulary.special else p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)]
-        for i in of_bytes:
-            self.bytes_of[i] = bytes([i - self.first_byte])
+        for i in range(256):
+            self.bytes_of[self.first_byte + i] = bytes([i])
+
+    @cached_property
+    def scores(self) -> dict[str, float]:
+        """How early each piece is merged; pieces for single bytes and marks are not."""
+        special, of_bytes = self.vocabulary.special, range(self.first_byte, self.first_byte + 256)
+        return {p: s for i, (p, s) in enumerate(zip(self.pieces, self.vocabulary.scores, strict=True)) if i not in special and i not in of_bytes}
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds all pieces in a text, as (id, length), that merging can produce."""
+        automaton = ahocorasick.Automaton()
+        for i, piece in enumerate(self.pieces):
+            if piece in self.scores and self._merge(piece) == [piece]:
+                automaton.add_word(piece, (i, len(piece)))
+        automaton.make_automaton()
+        return automaton
 
     def _merge(self, text: str) -> list[str]:
         """BPE by its definition: merge the best pair, the leftmost among equals, until none is left."""
@@ -96,45 +105,56 @@ class Codec:
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether two pieces side by side are the encoding of their text."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            a, b = self.pieces[left], self.pieces[right]
-            known = self.pairs[left, right] = self._merge(a + b) == [a, b]
-        return known
-
-    def _encode_word(self, word: str) -> bytes:
-        last: list[tuple[int, int] | None] = [None] * (len(word) + 1)  # (id, length) of each prefix's last piece
-        for end, piece in self.automaton.iter(word):
-            before = last[end + 1 - piece[1]]  # none at the start and after characters without a piece
-            if last[end + 1] is None and (before is None or self._compatible(before[0], piece[0])):
-                last[end + 1] = piece
-        ids, at = [], len(word)
-        while at:
-            if (piece := last[at]) is None:
-                ids += [self.first_byte + b for b in reversed(word[at - 1].encode())]
-                at -= 1
-            else:
-                ids.append(piece[0])
-                at -= piece[1]
-        return np.array(ids[::-1], dtype=np.int32).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as 32-bit numbers."""
-        if not text:
-            return b""
-        text, words, out = SPACE + text.replace(" ", SPACE), self.words, []
-        for word in re.findall(f"{SPACE}+[^{SPACE}]*", text):
-            ids = words.get(word)
-            if ids is None:
-                if len(words) >= REMEMBERED:
-                    words.clear()
-                ids = self._encode_word(word)
-                if len(word) < 100:
-                    words[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        a, b = self.pieces[left], self.pieces[right]
+        return a + b not in self.scores and self._merge(a + b) == [a, b]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode and remember words, given in order: each takes over the table of the prefix it shares with the last."""
+        pairs, n_pieces, before_word = self.pairs, len(self.pieces), ""
+        last, lengths = [-1], [0]  # each prefix's last piece, if it has one
+        for word in words:
+            shared = 0
+            for a, b in zip(word, before_word, strict=False):
+                if a != b:
+                    break
+                shared += 1
+            new, before_word = len(word) - shared, word
+            last[shared + 1:], lengths[shared + 1:] = [-1] * new, [0] * new
+            for end, (piece, length) in self.automaton.iter(word):
+                end += 1
+                if last[end] >= 0:
+                    continue
+                before = last[end - length]  # none at the start and after characters without a piece
+                if before >= 0:
+                    pair = before * n_pieces + piece
+                    fits = pairs.get(pair)
+                    if fits is None:
+                        if len(pairs) >= REMEMBERED_PAIRS:
+                            pairs.clear()
+                        fits = pairs[pair] = self._compatible(before, piece)
+                    if not fits:
+                        continue
+                last[end], lengths[end] = piece, length
+            ids, at = [], len(word)
+            while at:
+                piece = last[at]
+                if piece < 0:
+                    ids += [self.first_byte + b for b in reversed(word[at - 1].encode())]
+                    at -= 1
+                else:
+                    ids.append(piece)
+                    at -= lengths[at]
+            ids.reverse()
+            self.words[word] = array("i", ids).tobytes()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as 32-bit numbers. Texts encoded together share the work on their words."""
+        split = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        needed = set().union(*split)
+        if len(self.words) >= REMEMBERED:  # what these texts share with earlier ones is frequent
+            self.words = {word: self.words[word] for word in needed & self.words.keys()}
+        self._learn(sorted(needed - self.words.keys()))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def decode(self, ids: list[int]) -> bytes:
         """The UTF-8 text of some ids, without the space that encoding adds in front."""
@@ -164,7 +184,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
     for batch in batches:
         texts = batch.column("_text")
         for start, end in _in_parts(len(t.as_buffer()) if t.is_valid else 0 for t in texts):
-            ids = [own.encode(t) if t else b"" for t in texts[start:end].to_pylist()]
+            ids = own.encode(texts[start:end].to_pylist())
             bounds = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), dtype=np.int32))
             yield pa.RecordBatch.from_arrays([batch.column("_id")[start:end], pa.ListArray.from_arrays(bounds, values)],

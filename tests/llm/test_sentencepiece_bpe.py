@@ -25,9 +25,10 @@ def random_texts(n):
 def test_ids_equal_the_library(library, monkeypatch):
     monkeypatch.setattr(sentencepiece_bpe, "REMEMBERED", 500)
     own = Codec(load_vocabulary(tokenizer_file()))
-    for text in ODD_TEXTS + random_texts(5_000):
+    texts = ODD_TEXTS + random_texts(5_000)
+    for text, found in zip(texts, own.encode(texts[:2_000]) + own.encode(texts[2_000:]), strict=True):
         ids = library.encode(text)
-        assert memoryview(own.encode(text)).cast("i").tolist() == ids
+        assert memoryview(found).cast("i").tolist() == ids
         assert own.decode(ids).decode() == library.decode(ids)
 
 
