@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcast.operators import collaborative as C
@@ -91,3 +91,45 @@ def refresh_offline_recommendations(spark: SparkSession, data_dir: str, seed: in
     stored = inputs.store(nest_ranked(user_recs, "uid"), spark, "user_recs")
     inputs.store(nest_ranked(similar_by_factors(movies), "mid", item_col="sim_mid"), spark, "movie_recs")
     return unnest_ranked(stored, "uid")
+
+
+def time_cutoff(ratings: DataFrame, percent: int) -> int | None:
+    """The smallest timestamp up to which at least ``percent`` % of the rows lie; null without rows.
+
+    Rows are counted by day, and by second within the one day that matters, so
+    only a row per day or second is ever ordered.
+    """
+    def reaching(part: DataFrame, unit: int, before: int):
+        counts = part.groupBy(F.floor(F.col("timestamp") / unit).alias("at")).agg(F.count(F.lit(1)).alias("n"))
+        upto = counts.withColumn("upto", before + F.sum("n").over(Window.orderBy("at")))
+        return upto.filter(F.col("upto") * 100 >= percent * total).orderBy("at").first()
+
+    total = ratings.count()
+    if not total:
+        return None
+    day = reaching(ratings, 86_400, 0)
+    in_day = ratings.filter(F.floor(F.col("timestamp") / 86_400) == day["at"])
+    return reaching(in_day, 1, day["upto"] - day["n"])["at"]
+
+
+def backtest_offline_recommendations(spark: SparkSession, data_dir: str, seed: int = 42, k: int = USER_LIST_K,
+                                     training_percent: int = 80) -> DataFrame:
+    """Train on the older ratings, and count per user how many movies rated later their top-``k`` list had.
+
+    ``n_popular_hits`` counts the same for one list of the ``k`` most rated
+    movies, the baseline to beat. Only users with older and later ratings count.
+    """
+    ratings = inputs.ratings(spark, data_dir)
+    cutoff = F.lit(time_cutoff(ratings, training_percent))
+    older = cut_lineage(ratings.filter(F.col("timestamp") <= cutoff))
+    later = ratings.filter(F.col("timestamp") > cutoff).select("uid", "mid").distinct()
+    later = cut_lineage(later.join(older, "uid", "left_semi"))
+    if later.isEmpty():
+        return spark.createDataFrame([], "uid bigint, n_later bigint, n_hits bigint, n_popular_hits bigint")
+    model = C.fit_als(older, seed=seed)
+    users = C.user_factors(model).join(later, "uid", "left_semi")
+    listed = top_k_dot_products(users, C.item_factors(model), k, positive_only=True).select("uid", "mid", F.lit(1).alias("hit"))
+    popular = (older.groupBy("mid").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "mid").limit(k)
+               .select("mid", F.lit(1).alias("popular")))
+    return (later.join(listed, ["uid", "mid"], "left").join(F.broadcast(popular), "mid", "left").groupBy("uid")
+            .agg(F.count(F.lit(1)).alias("n_later"), F.count("hit").alias("n_hits"), F.count("popular").alias("n_popular_hits")))

@@ -128,7 +128,7 @@ def test_recent_history_and_recommender_match_batch(spark, data_root, log_parts)
     sims = similar_by_factors(spark.read.parquet(f"{data_root}/sf0.001/movie_factors.parquet"))
     sims.select("mid", "sim_mid", "score").write.parquet(f"{folder}/sims")
     work = _staged_run(spark, log_parts, lambda logs, w: state.streaming_recommender_with_state(
-        rating_events(logs), ratings, f"{folder}/sims", f"{w}/lists", f"{w}/ckpt"))
+        rating_events(logs), ratings, spark.read.parquet(f"{folder}/sims"), f"{w}/lists", f"{w}/ckpt"))
     got = {r["uid"]: [(e["mid"], round(e["score"], 6)) for e in r["recs"]]
            for r in state.read_lists(spark, f"{work}/lists").collect()}
     batch = nest_ranked(R.realtime_recommendations(ratings, evs, spark.read.parquet(f"{folder}/sims")), "uid")
@@ -169,8 +169,7 @@ def test_streams_without_events_give_empty_results(spark):
         return read_log_stream(spark, folder)
 
     ratings = spark.createDataFrame([(1, 2, 4.0, 10)], "uid bigint, mid bigint, score double, timestamp bigint")
-    sims = f"{work}/sims"
-    spark.createDataFrame([], "mid bigint, sim_mid bigint, score double").write.parquet(sims)
+    sims = spark.createDataFrame([], "mid bigint, sim_mid bigint, score double")
 
     aggregates.movie_rating_stats(logs(), f"{work}/stats", f"{work}/c1")
     assert aggregates.read_movie_rating_stats(spark, f"{work}/stats").count() == 0
