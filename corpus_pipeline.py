@@ -16,7 +16,7 @@ from reelcast.session import new_run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: without text, or without letters."""
+    """Drop documents whose language cannot be told: without text, without letters, or like no known language."""
     return language_id.keep_identified(docs, language_id.learn_profiles(docs))
 
 

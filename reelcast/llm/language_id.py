@@ -132,11 +132,18 @@ def identify_languages(docs: DataFrame, profiles: Profiles, id_col: str = "doc_i
 
 
 def keep_identified(docs: DataFrame, profiles: Profiles, text_col: str = "text") -> DataFrame:
-    """The rows whose text is in a language the profiles know, unchanged; null texts and texts without letters go."""
+    """The rows whose text is in a language the profiles know, unchanged.
+
+    Null texts, texts without letters and texts that have nothing in common with any profile go.
+    """
+    def known(text: str | None) -> bool:
+        language, score = identify(text, profiles)
+        return language != UNKNOWN and score > 0
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
-            yield batch.filter(pa.array([identify(text, profiles)[0] != UNKNOWN for text in texts], pa.bool_()))
+            yield batch.filter(pa.array([known(text) for text in texts], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
