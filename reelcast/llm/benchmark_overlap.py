@@ -8,6 +8,10 @@ themselves are compared.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +34,26 @@ def _word_codes(text: Column) -> Column:
     return F.when(F.length(text) > 0, F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def _seeds(texts: DataFrame) -> DataFrame:
-    """All seeds of each text: its columns but ``codes``, ``place`` and ``seed``."""
+def short_masks(words: int) -> list[tuple[int, ...]]:
+    """Masks over a whole item of so few words, one of which stays whole whatever allowed words are changed.
+
+    The words are dealt to groups, and each mask leaves out as many groups as words
+    may be changed. There are as few groups as leave four words to look at.
+    """
+    changes = max(c for c in range(words) if (words - c) / words >= SIMILARITY)
+    groups = next((g for g in range(changes + 1, words) if words - changes * math.ceil(words / g) >= 4), words)
+    return [tuple(i for i in range(words) if i % groups not in out) for out in combinations(range(groups), changes)]
+
+
+def _seeds(texts: DataFrame, item_words: int | None = None) -> DataFrame:
+    """All seeds of each text, for long items or those of ``item_words``: its columns but ``codes``, ``place`` and ``seed``."""
+    masks, span = (short_masks(item_words), item_words) if item_words else (MASKS, SEED_SPAN)
+    first = 100 * (item_words or 0)  # seeds of different masks differ
+
     def at(i: Column) -> Column:
-        return F.array(*(F.xxhash64(F.lit(m), *(F.get("codes", i + o) for o in mask)) for m, mask in enumerate(MASKS)))
+        return F.array(*(F.xxhash64(F.lit(m), *(F.get("codes", i + o) for o in mask)) for m, mask in enumerate(masks, first)))
 
-    places = F.when(F.size("codes") >= SEED_SPAN, F.sequence(F.lit(0), F.size("codes") - SEED_SPAN))
+    places = F.when(F.size("codes") >= span, F.sequence(F.lit(0), F.size("codes") - span))
     others = [c for c in texts.columns if c != "codes"]
     return (texts.select(*others, F.posexplode(F.transform(places, at)).alias("place", "seeds"))
             .select(*others, "place", F.explode("seeds").alias("seed")))
@@ -48,7 +66,7 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     A document contains an item if, side by side, 80 % of some 13 consecutive
     words agree (of all words, if the item is shorter). Words are compared in
     lower case, and may be changed but not added or left out within those 13.
-    Items of fewer than six words are too common to search for.
+    So items of fewer than five words have to agree in all of them.
 
     Returns one row per document and item: the id column, the item column,
     ``first_word`` (where the item's first word lies in the document, negative if
@@ -59,11 +77,15 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     items = once(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("_text")), "codes",
                  _word_codes(F.col("_text"))).filter("codes is not null")
     items = items.select("item", "codes", F.xxhash64("item", "codes").alias("item_key")).distinct()
-    item_seeds = _seeds(items.select("item_key", "codes", F.size("codes").alias("size"))).withColumnRenamed("place", "item_place")
+    sized = items.select("item_key", "codes", F.size("codes").alias("size"))
+    short = sorted(r["size"] for r in sized.filter(F.col("size") < OVERLAP_WORDS).select("size").distinct().collect())
+    item_seeds = reduce(DataFrame.unionByName, (_seeds(sized.filter(F.col("size") == n), n) for n in short),
+                        _seeds(sized.filter(F.col("size") >= OVERLAP_WORDS))).withColumnRenamed("place", "item_place")
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
     hit = F.struct("item_key", "size", (F.col("place") - F.col("item_place")).alias("shift"))
-    hits = (_seeds(once(docs, "codes", _word_codes(F.col("_text"))).select(*ROW_KEY, "codes"))
+    coded = once(docs, "codes", _word_codes(F.col("_text"))).select(*ROW_KEY, "codes")
+    hits = (reduce(DataFrame.unionByName, (_seeds(coded, n) for n in short), _seeds(coded))
             .join(item_seeds, "seed").groupBy(*ROW_KEY).agg(F.collect_set(hit).alias("hits")))
 
     # Cut out the words that lie beside each item, so that a text is taken apart once for all its hits.
