@@ -39,7 +39,7 @@ FILE_BYTES = 32 << 20
 #: Texts are encoded in slices of about so many bytes.
 SLICE_BYTES = 4 << 20
 #: A worker forgets the words it has encoded when they take so many bytes, each with its ids about as many as the second figure.
-MEMORY_BYTES, BYTES_PER_WORD = 256 << 20, 240
+MEMORY_BYTES, BYTES_PER_WORD = 160 << 20, 240
 #: The steps by which a tokenizer may change texts before it cuts them into words.
 PLAIN_NORMALIZER = {"type": "Sequence", "normalizers": [
     {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
