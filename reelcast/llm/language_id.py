@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcast.llm.documents import read_documents, split_bucket
+from reelcast.llm.labels import in_sample
 
 PROFILE_LENGTH = 400
 #: Profiles are learned from a sample of about so many labelled documents, evenly over all of them.
@@ -93,9 +94,7 @@ def learn_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     labelled = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang")) \
         .filter("_lang is not null")
-    rows = labelled.count()
-    if rows > training_documents:
-        labelled = labelled.filter(F.pmod(F.xxhash64("_id"), F.lit(1_000_003)) < 1_000_003 * training_documents // rows)
+    labelled = labelled.filter(in_sample("_id", training_documents, labelled.count()))
     counts = (labelled.filter("_text is not null").select("_text", "_lang")
               .mapInArrow(_count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
@@ -135,7 +134,12 @@ def keep_identified(docs: DataFrame, profiles: Profiles, text_col: str = "text")
     """The rows whose text is in a language the profiles know, unchanged.
 
     Null texts, texts without letters and texts that have nothing in common with any profile go.
+    Profiles without any language, as a corpus without language labels gives, are an
+    error, since every row would go.
     """
+    if not profiles.languages and not docs.isEmpty():
+        raise ValueError("the profiles know no language; learn them from documents with language labels")
+
     def known(text: str | None) -> bool:
         language, score = identify(text, profiles)
         return language != UNKNOWN and score > 0

@@ -53,7 +53,6 @@ SHORTEST, LONGEST = 4, 8
 LEAST_CONTEXTS = 4
 LEAST_EVIDENCE = 24.0  # of a likelihood-ratio test
 LEAST_WEIGHT = 3.0  # the logarithm of how many times likelier toxic texts have it
-MOST_PATTERNS = 5_000
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*")
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*|[,;:()\"“”„«»]")
@@ -190,7 +189,7 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
     weight = F.log((toxic + 0.5) / (texts.toxic + 1)) - F.log((other + 0.5) / (texts.other + 1))
     telling = (counts.filter("word != ''").withColumn("weight", weight).withColumn("evidence", 2 * (part(toxic, share) + part(other, 1 - share)))
                .filter((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") >= LEAST_EVIDENCE)))
-    telling = {r.word: r.weight for r in telling.orderBy(F.desc("evidence"), "word").limit(MOST_PATTERNS).collect()}
+    telling = {r.word: r.weight for r in telling.collect()}
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from reelcast.llm.language_id import document_languages, identify_languages, keep_identified, learn_profiles, ranked_grams
@@ -40,6 +41,9 @@ def test_empty_table(documents):
     assert profiles.languages == []
     assert identify_languages(documents([(1, "text")]), profiles).first().lang_pred == "und"
     assert identify_languages(documents([]), profiles).count() == 0
+    assert keep_identified(documents([]), profiles).count() == 0
+    with pytest.raises(ValueError, match="no language"):
+        keep_identified(documents([(1, "text")]), profiles)
 
 
 def test_held_out_accuracy(spark, data_root):
