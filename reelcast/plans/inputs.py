@@ -29,6 +29,15 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_valid_ratings(spark, data_dir)
 
 
+def file_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`ratings`, but without live ratings: for jobs that add the events of the log themselves."""
+    live = spark.conf.get(LIVE_RATINGS_CONF, None)
+    if live:
+        stored = read_versions(spark, live, schema=LIVE_RATINGS)
+        return stored.filter("log_offset is null").select(*RATING_COLUMNS)
+    return load_valid_ratings(spark, data_dir)
+
+
 def tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_valid_tags(spark, data_dir)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcast.operators import collaborative as C
 from reelcast.operators.blocks import cosine_pairs_dense, top_k_dot_products
+from reelcast.operators.likes import NEIGHBOURS_K, current_likes, liked_together
 from reelcast.operators.ranking import nest_ranked, top_k_per_key, unnest_ranked
 from reelcast.plans import inputs
 from reelcast.session import cut_lineage
@@ -29,6 +30,11 @@ def similar_movies_by_factors(spark: SparkSession, data_dir: str,
     return similar_by_factors(inputs.movie_factors(spark, data_dir), threshold)
 
 
+def movies_liked_together(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS_K) -> DataFrame:
+    """For each movie, the ``k`` movies with the most similar sets of users who like them."""
+    return liked_together(current_likes(inputs.ratings(spark, data_dir)), k)
+
+
 def predict_ratings_from_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = inputs.ratings(spark, data_dir).select("uid", "mid").distinct()
     return C.predict_pairs(pairs, inputs.user_factors(spark, data_dir),

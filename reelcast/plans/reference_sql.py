@@ -429,6 +429,20 @@ SELECT mid, count(*) FILTER (WHERE f) AS n_factor, count(*) FILTER (WHERE c) AS
 FROM pairs WHERE mid IN (SELECT mid FROM catalog) GROUP BY mid"""
 
 
+MOVIES_LIKED_TOGETHER = f"""WITH {VALID_RATINGS},
+likes AS (
+  SELECT uid, mid FROM valid_ratings
+  QUALIFY row_number() OVER (PARTITION BY uid, mid ORDER BY timestamp DESC, score DESC) = 1 AND score > 3),
+sizes AS (SELECT mid, count(*) AS n FROM likes GROUP BY mid),
+pairs AS (
+  SELECT x.mid, y.mid AS sim_mid, count(*) AS n_both FROM likes x JOIN likes y ON x.uid = y.uid AND x.mid <> y.mid GROUP BY ALL),
+scored AS (
+  SELECT p.mid, sim_mid, n_both, n_both / sqrt(a.n::DOUBLE * b.n) AS score
+  FROM pairs p JOIN sizes a ON a.mid = p.mid JOIN sizes b ON b.mid = sim_mid)
+SELECT mid, CAST(row_number() OVER (PARTITION BY mid ORDER BY round(score, 9) DESC, sim_mid) AS INT) AS rank, sim_mid, n_both, score
+FROM scored QUALIFY rank <= 20"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -440,6 +454,7 @@ def all_reference_sql() -> dict[str, str]:
         "top_movies_per_month": TOP_MOVIES_PER_MONTH,
         "user_rating_summary": USER_RATING_SUMMARY,
         "latest_rating_per_pair": LATEST_RATING_PER_PAIR,
+        "movies_liked_together": MOVIES_LIKED_TOGETHER,
         "duplicate_ratings_report": DUPLICATE_RATINGS_REPORT,
         "score_distribution": SCORE_DISTRIBUTION,
         "load_ratings": LOAD_RATINGS,

@@ -50,10 +50,14 @@ def test_jobs_resume_and_live_ratings_are_read(spark, data_root, as_folders, tmp
         shutil.copy(f"{as_folders}/app_logs.parquet/{part}", logs)
         found = [rows(job(spark, f"{tmp_path}/data", run_folder=f"{tmp_path}/{job.__name__}")) for job in jobs]
     assert found == [rows(job(spark, as_folders)) for job in jobs]
+    realtime_jobs = [realtime.recent_ratings, realtime.candidate_movies, streams.append_live_ratings]
+    without = [rows(job(spark, as_folders)) for job in realtime_jobs]
     spark.conf.set(inputs.LIVE_RATINGS_CONF, f"{tmp_path}/append_live_ratings/ratings")
     try:
         assert inputs.ratings(spark, as_folders).count() == len(found[0])
         assert statistics.movie_popularity(spark, as_folders).agg(F.sum("count")).first()[0] == len(found[0])
+        # Jobs that add the log's events themselves count each once.
+        assert [rows(job(spark, as_folders)) for job in realtime_jobs] == without
     finally:
         spark.conf.unset(inputs.LIVE_RATINGS_CONF)
 
