@@ -61,17 +61,21 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/reelcast-runs/{job}/{uuid.uuid4().hex}"
 
 
+def stored_rows(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new table in the shared work folder and continue from there.
+
+    Compressed columns take a fraction of a checkpoint's space where rows share values.
+    """
+    location = new_run_folder(df.sparkSession, "lineage")
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in shared storage and continue from there.
 
     A reliable checkpoint when the context has a checkpoint directory,
-    otherwise a parquet table written under :func:`checkpoint_root`. Later
-    actions read the stored rows instead of recomputing the lineage, and a
-    lost executor recomputes from them.
+    otherwise :func:`stored_rows`. Later actions read the stored rows instead of
+    recomputing the lineage, and a lost executor recomputes from them.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    location = new_run_folder(spark, "lineage")
-    df.write.parquet(location)
-    return spark.read.parquet(location)
+    return df.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else stored_rows(df)
