@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcast.operators import collaborative as C
 from reelcast.operators.blocks import cosine_pairs_dense, top_k_dot_products
+from reelcast.operators.fold_in import fold_in
 from reelcast.operators.likes import NEIGHBOURS_K, current_likes, liked_together
 from reelcast.operators.ranking import nest_ranked, top_k_per_key, unnest_ranked
 from reelcast.plans import inputs
@@ -139,3 +140,20 @@ def backtest_offline_recommendations(spark: SparkSession, data_dir: str, seed: i
                .select("mid", F.lit(1).alias("popular")))
     return (later.join(listed, ["uid", "mid"], "left").join(F.broadcast(popular), "mid", "left").groupBy("uid")
             .agg(F.count(F.lit(1)).alias("n_later"), F.count("hit").alias("n_hits"), F.count("popular").alias("n_popular_hits")))
+
+
+def recommend_for_new_users(spark: SparkSession, data_dir: str, k: int = USER_LIST_K) -> DataFrame:
+    """Top-``k`` lists for users who came after the stored model was trained, without a refit.
+
+    File ratings and the log's events count. New users and movies get vectors from the stored ones of
+    the other side. The new vectors are stored as ``new_user_factors`` and ``new_movie_factors``,
+    and the lists, nested per user, as ``new_user_recs``.
+    """
+    events = inputs.events(spark, data_dir).select("uid", "mid", "score")
+    ratings = cut_lineage(inputs.file_ratings(spark, data_dir).select("uid", "mid", "score").unionByName(events))
+    users, movies = inputs.user_factors(spark, data_dir), inputs.movie_factors(spark, data_dir)
+    new_users = inputs.store(fold_in(ratings.join(users, "uid", "left_anti"), movies, "uid", "mid"), spark, "new_user_factors")
+    new_movies = inputs.store(fold_in(ratings.join(movies, "mid", "left_anti"), users, "mid", "uid"), spark, "new_movie_factors")
+    rated = movies.join(ratings.select("mid").distinct(), "mid", "left_semi").unionByName(new_movies)
+    lists = top_k_dot_products(new_users, rated, k, positive_only=True)
+    return unnest_ranked(inputs.store(nest_ranked(lists, "uid"), spark, "new_user_recs"), "uid")
