@@ -12,6 +12,7 @@ share measure how alike the texts are.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +25,8 @@ from reelcast.session import cut_lineage
 PHRASE = r"(?:[^ ]* ){0,7}?[^ ]*(?:(?<=[.,;:!?]) |\z)|(?:[^ ]* ){8}"
 #: Hex digits kept of the hashes below the root, which only compare parts of two texts.
 PART_DIGITS = 8
+#: The hash of the empty phrase that ends a paragraph. Every text has it, so it tells no likeness.
+NO_PHRASE = hashlib.sha256(b"").hexdigest()[:PART_DIGITS]
 
 
 def _hash(text: Column) -> Column:
@@ -60,13 +63,16 @@ def fingerprint(text: Column) -> Column:
 def _phrases(tree: Column) -> Column:
     """The different phrase hashes of a fingerprint."""
     leaves = F.array_join(F.regexp_extract_all(tree, F.lit(r"\.([0-9a-f]+)"), F.lit(1)), "")
-    return F.array_distinct(F.regexp_extract_all(leaves, F.lit(f".{{{PART_DIGITS}}}"), F.lit(0)))
+    return F.array_remove(F.array_distinct(F.regexp_extract_all(leaves, F.lit(f".{{{PART_DIGITS}}}"), F.lit(0))), NO_PHRASE)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """How much two fingerprints share: 1 for equal texts, else the share of common phrases among all of both."""
+    """How much two fingerprints share: 1 for equal texts alone, and 0 for texts without a common phrase.
+
+    Between them it is the share of common phrases among all of both, the roots included, which differ.
+    """
     shared = _with(F.struct(_phrases(one).alias("a"), _phrases(other).alias("b")), lambda t: 2 * F.size(
-        F.array_intersect(t["a"], t["b"])) / (F.size(t["a"]) + F.size(t["b"])))
+        F.array_intersect(t["a"], t["b"])) / (F.size(t["a"]) + F.size(t["b"]) + 2))
     return F.when(F.substring(one, 1, 64) == F.substring(other, 1, 64), 1.0).otherwise(shared)
 
 

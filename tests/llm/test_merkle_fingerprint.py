@@ -40,3 +40,10 @@ def test_branches_locate_edits(spark):
     trees = spark.createDataFrame([(old, new)], "old string, new string").select(fingerprint(F.col("old")).alias("a"), fingerprint(F.col("new")).alias("b"))
     row = trees.select(differing_paragraphs(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("a"))).first()
     assert row[0] == [2] and 0.5 < row[1] < 1 and row[2] == 1
+
+
+def test_likeness_is_0_without_common_phrases_and_1_for_equal_texts_only(spark):
+    pairs = [("hello there", "quite other words", 0), ("", "\n", 0), ("", "", 1), ("One.\nTwo.", "Two.\nOne.", None), ("One. Two.", "One. Two.", 1)]
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b, _) in enumerate(pairs)], "i int, a string, b string")
+    found = {r.i: r.x for r in rows.select("i", likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("x")).collect()}
+    assert all(found[i] == want for i, (_, _, want) in enumerate(pairs) if want is not None) and 0 < found[3] < 1
