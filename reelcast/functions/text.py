@@ -59,3 +59,8 @@ def unicode_lower(col: Column) -> Column:
     another letter than elsewhere, so it is mapped first.
     """
     return F.lower(F.translate(col, "\u03a3", "\u03c3"))
+
+
+def search_terms(col: Column) -> Column:
+    """The search terms of a text, repeats included: runs of letters, combining marks and numbers, lower-cased."""
+    return F.regexp_extract_all(unicode_lower(col), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))

@@ -443,10 +443,48 @@ SELECT mid, CAST(row_number() OVER (PARTITION BY mid ORDER BY round(score, 9) DE
 FROM scored QUALIFY rank <= 20"""
 
 
+SERVE_HOME_PAGE_LISTS = f"""WITH {CATALOG}, {VALID_RATINGS}, {EVENTS},
+realtime AS ({REALTIME_RECOMMENDATIONS_BATCH}),
+seen AS (SELECT uid, mid FROM valid_ratings UNION SELECT uid, mid FROM events),
+users AS (SELECT uid FROM seen UNION SELECT uid FROM user_factors),
+predicted AS (SELECT u.uid, m.mid, round({_DOT.format(a="u.features", b="m.features")}, 9) AS score
+              FROM user_factors u CROSS JOIN movie_factors m),
+popular AS (SELECT mid, count(*) AS n FROM valid_ratings GROUP BY mid),
+offers AS (
+  SELECT uid, mid, 1 AS turn, -rank AS worth, 'realtime' AS source FROM realtime
+  UNION ALL SELECT uid, mid, 2, score, 'model' FROM predicted WHERE score > 0
+  UNION ALL SELECT uid, mid, 3, n, 'popular' FROM users CROSS JOIN popular),
+unseen AS (
+  SELECT o.* FROM offers o SEMI JOIN catalog c ON c.mid = o.mid ANTI JOIN seen s ON s.uid = o.uid AND s.mid = o.mid
+  QUALIFY row_number() OVER (PARTITION BY o.uid, o.mid ORDER BY turn) = 1)
+SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY turn, worth DESC, mid) AS INTEGER) AS rank, mid, source
+FROM unseen QUALIFY rank <= 20"""
+
+SEARCH_CATALOG = rf"""WITH {CATALOG}, {VALID_TAGS},
+fields AS (
+  SELECT mid, unnest([name, descri, timelong, issue, shoot, language, genres, actors, directors]) AS field FROM catalog
+  UNION ALL SELECT DISTINCT mid, tag FROM valid_tags WHERE mid IN (SELECT mid FROM catalog)),
+words AS (SELECT mid, unnest(regexp_extract_all(lower(field), '[\p{{L}}\p{{M}}\p{{N}}]+')) AS term FROM fields),
+lengths AS (SELECT c.mid, count(w.term) AS d FROM catalog c LEFT JOIN words w ON w.mid = c.mid GROUP BY c.mid),
+size AS (SELECT count(*) AS docs, avg(d) AS a FROM lengths),
+occurrences AS (SELECT mid, term, count(*) AS f FROM words GROUP BY mid, term),
+spread AS (SELECT term, count(*) AS n FROM occurrences GROUP BY term),
+queries AS (SELECT DISTINCT lower(tag) AS query FROM valid_tags),
+asked AS (SELECT DISTINCT query, unnest(regexp_extract_all(query, '[\p{{L}}\p{{M}}\p{{N}}]+')) AS term FROM queries),
+scored AS (
+  SELECT query, mid, sum(ln(1 + (docs - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * d / a))) AS score
+  FROM asked JOIN occurrences USING (term) JOIN spread USING (term) JOIN lengths USING (mid) CROSS JOIN size
+  GROUP BY query, mid)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY round(score, 9) DESC, mid) AS INTEGER) AS rank, mid, score
+FROM scored QUALIFY rank <= 10"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
         "movie_popularity": MOVIE_POPULARITY,
+        "search_catalog": SEARCH_CATALOG,
+        "serve_home_page_lists": SERVE_HOME_PAGE_LISTS,
         "average_scores": AVERAGE_SCORES,
         "rating_yearmonth": RATING_YEARMONTH,
         "monthly_popularity": MONTHLY_POPULARITY,

@@ -115,6 +115,21 @@ def test_sessions_split_on_gaps_over_half_an_hour(spark):
     assert got == [(1, 1, 1), (1, 2, 2), (2, 1, 1)]
 
 
+def test_late_events_merge_sessions_and_a_batch_writes_only_what_changed(spark, tmp_path):
+    # Made-up events, one batch each: two sessions of user 1, one of user 2, then a late event that bridges the two.
+    batches = [[(1, 10, 1000), (1, 10, 3000), (1, 11, 5000), (2, 5, 0)], [(1, 12, 9000)], [(1, 10, 7000)]]
+    for number, rows in enumerate(batches):
+        spark.createDataFrame(rows, "uid bigint, mid bigint, timestamp bigint").coalesce(1).write.parquet(f"{tmp_path}/in/{number}")
+        events_read = spark.readStream.schema("uid bigint, mid bigint, timestamp bigint").parquet(f"{tmp_path}/in/*")
+        state.user_sessions_with_state(events_read, f"{tmp_path}/out", f"{tmp_path}/ckpt", gap_seconds=2000)
+    seconds = [F.unix_timestamp(c).alias(c) for c in ("session_start", "session_end")]
+    written = spark.read.parquet(f"{tmp_path}/out").select("batch_id", "uid", *seconds, "n_events", "n_movies").collect()
+    assert sorted(map(tuple, written)) == [(0, 1, 1000, 5000, 3, 2), (0, 2, 0, 0, 1, 1), (1, 1, 9000, 9000, 1, 1),
+                                           (2, 1, 1000, 9000, 5, 3), (2, 1, 9000, 9000, 0, 0)]
+    current = state.read_sessions(spark, f"{tmp_path}/out").select("uid", *seconds, "n_events", "n_movies").collect()
+    assert sorted(map(tuple, current)) == [(1, 1000, 9000, 5, 3), (2, 0, 0, 1, 1)]
+
+
 def test_recent_history_and_recommender_match_batch(spark, data_root, log_parts):
     ratings = spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet").dropna()
     folder = tempfile.mkdtemp(prefix="run-sims-", dir="/tmp")
