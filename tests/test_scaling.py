@@ -1,5 +1,7 @@
 """How much work jobs put on a cluster: copies of vectors, shuffled pairs, files left by training."""
 
+import time
+
 from reelcast.operators import collaborative
 
 
@@ -15,3 +17,19 @@ def test_training_removes_the_shuffles_of_each_iteration(spark, monkeypatch):
     ratings = spark.createDataFrame([(u, m, float((u + m) % 5 + 1)) for u in range(9) for m in range(6)], "uid bigint, mid bigint, score double")
     assert collaborative.user_factors(collaborative.fit_als(ratings, rank=2, num_blocks=1)).count() == 9
     assert made[0]["checkpointInterval"] == 1
+
+
+def test_grid_fits_one_model_at_a_time(spark, monkeypatch):
+    running, most = [], []
+
+    def fit(train, **settings):
+        running.append(1)
+        most.append(len(running))
+        time.sleep(0.05)
+        running.pop()
+
+    monkeypatch.setattr(collaborative, "fit_als", fit)
+    monkeypatch.setattr(collaborative, "rmse_of_model", lambda model, test: spark.createDataFrame([(1.0,)], "rmse double"))
+    ratings = spark.createDataFrame([(1, 1, 3.0)], "uid bigint, mid bigint, score double")
+    assert collaborative.evaluate_grid(ratings, ratings).count() == 9
+    assert max(most) == 1
