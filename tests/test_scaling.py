@@ -2,7 +2,21 @@
 
 import time
 
-from reelcast.operators import collaborative
+from reelcast.operators import collaborative, content
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_of_similar_movies_are_not_shuffled(spark):
+    weights = spark.createDataFrame([(m, f"g{m % 3}", 1.0) for m in range(30)], "mid bigint, term string, weight double")
+    found = content.similar_by_weights(weights, "term")
+    plan = _plan(found)
+    # Lists are spelled out after the last shuffle.
+    assert "Generate posexplode" in plan and plan.index("Generate posexplode") < plan.index("Exchange")
+    assert {(r["mid"], r["rank"], r["sim_mid"]) for r in found.collect()} == {
+        (m, rank, o) for m in range(30) for rank, o in enumerate([o for o in range(m % 3, 30, 3) if o != m], 1)}
 
 
 def test_training_removes_the_shuffles_of_each_iteration(spark, monkeypatch):
