@@ -2,7 +2,10 @@
 
 import time
 
-from reelcast.operators import collaborative, content
+import numpy as np
+from pyspark.sql import functions as F
+
+from reelcast.operators import collaborative, content, realtime
 
 
 def _plan(df) -> str:
@@ -19,6 +22,21 @@ def test_pairs_of_similar_movies_are_not_shuffled(spark):
         (m, rank, o) for m in range(30) for rank, o in enumerate([o for o in range(m % 3, 30, 3) if o != m], 1)}
 
 
+def test_lists_by_class_equal_lists_by_pairs(spark):
+    rng = np.random.default_rng(5)
+    weights = spark.createDataFrame([(m, str(t), 1.0 + t) for m in range(60) for t in {int(x) for x in rng.integers(0, 5, 2)}],
+                                    "mid bigint, term string, weight double")
+    ratings = spark.createDataFrame([(int(u), int(m), float(s), 100 + i) for i, (u, m, s) in enumerate(zip(
+        rng.integers(0, 12, 200), rng.integers(0, 62, 200), rng.integers(1, 6, 200)))], "uid bigint, mid bigint, score double, timestamp bigint")
+    events = ratings.filter("timestamp % 3 = 0").withColumn("log_offset", F.col("timestamp"))
+    pairs = content.similar_by_weights(weights, "term").select("mid", "sim_mid", "score")
+    members, near = content.similar_vectors(weights, "term")
+    rows = lambda df: sorted((r["uid"], r["rank"], r["mid"], round(r["score"], 9)) for r in df.collect())
+    want = rows(realtime.realtime_recommendations(ratings, events, pairs))
+    assert want == rows(realtime.realtime_recommendations_by_class(ratings, events, members, near, content.lists_of_vectors(members, near)))
+    assert want
+
+
 def test_training_removes_the_shuffles_of_each_iteration(spark, monkeypatch):
     made = []
 
