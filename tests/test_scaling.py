@@ -5,13 +5,38 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelcast.operators import collaborative, content, realtime
+from reelcast.operators import blocks, collaborative, content, realtime
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_large_blocks_give_few_partial_lists(spark, monkeypatch):
+    items = spark.range(40_000).select(F.col("id").alias("mid"), F.array(F.rand(1), F.rand(2)).alias("features"))
+    users = items.limit(5).withColumnRenamed("mid", "uid")
+    ranked = blocks.top_k_per_key
+    partial = []
+    monkeypatch.setattr(blocks, "top_k_per_key", lambda df, *args: partial.append(df.count()) or ranked(df, *args))
+    assert blocks.top_k_dot_products(users, items, 3).count() == 15
+    assert partial == [15]
+
+
+def test_top_k_is_exact_for_ties_large_scores_and_exclusions(spark):
+    rng = np.random.default_rng(3)
+    items = [(m, [float(x) for x in rng.integers(0, 4, 2) * 1e9]) for m in range(700)]
+    users = [(u, [float(u % 3), 1.0]) for u in range(7)]
+    seen = [(u, m) for u in range(1, 7) for m in range(0, 700, u)]
+    got = blocks.top_k_dot_products(spark.createDataFrame(users, "uid bigint, features array<double>"),
+                                    spark.createDataFrame(items, "mid bigint, features array<double>"), 5, positive_only=True,
+                                    exclude=spark.createDataFrame(seen, "uid bigint, mid bigint"))
+    want = []
+    for u, v in users:
+        scored = [(-float(np.dot(v, w)), m) for m, w in items if (u, m) not in set(seen)]
+        want += [(u, rank, m, -s) for rank, (s, m) in enumerate(sorted(x for x in scored if x[0] < 0)[:5], 1)]
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
 def test_pairs_of_similar_movies_are_not_shuffled(spark):
     weights = spark.createDataFrame([(m, f"g{m % 3}", 1.0) for m in range(30)], "mid bigint, term string, weight double")
     found = content.similar_by_weights(weights, "term")
