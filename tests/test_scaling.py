@@ -5,7 +5,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelcast.operators import blocks, collaborative, content, realtime
+from reelcast.operators import blocks, collaborative, content, realtime, search
 
 
 def _plan(df) -> str:
@@ -90,3 +90,15 @@ def test_grid_fits_one_model_at_a_time(spark, monkeypatch):
     ratings = spark.createDataFrame([(1, 1, 3.0)], "uid bigint, mid bigint, score double")
     assert collaborative.evaluate_grid(ratings, ratings).count() == 9
     assert max(most) == 1
+
+
+def test_found_documents_are_shuffled_without_the_terms(spark, monkeypatch):
+    ranked = search.top_k_per_key
+    keys = []
+    monkeypatch.setattr(search, "top_k_per_key", lambda df, by, *args: keys.append(df.schema[by[0]].dataType.typeName()) or ranked(df, by, *args))
+    documents = spark.createDataFrame([(1, ["red", "sea"]), (2, ["sea"]), (3, ["hill"])], "mid bigint, terms array<string>")
+    queries = spark.createDataFrame([("sea red",), ("red, sea",), ("hill",)], "query string")
+    found = search.search(documents, queries).collect()
+    assert sorted((r["query"], r["rank"], r["mid"]) for r in found) == [
+        ("hill", 1, 3), ("red, sea", 1, 1), ("red, sea", 2, 2), ("sea red", 1, 1), ("sea red", 2, 2)]
+    assert keys == ["string", "long"]
