@@ -102,3 +102,15 @@ def test_found_documents_are_shuffled_without_the_terms(spark, monkeypatch):
     assert sorted((r["query"], r["rank"], r["mid"]) for r in found) == [
         ("hill", 1, 3), ("red, sea", 1, 1), ("red, sea", 2, 2), ("sea red", 1, 1), ("sea red", 2, 2)]
     assert keys == ["string", "long"]
+
+
+def test_only_pairs_that_may_be_similar_are_looked_up(spark):
+    strong = spark.createDataFrame([(m, (m + step) % 500, 0.9) for m in range(500) for step in (1, 2, 3)], "mid bigint, r_mid bigint, sim double")
+    candidates = spark.createDataFrame([(u, (u * 7 + i) % 500) for u in range(50) for i in range(20)], "uid bigint, mid bigint")
+    recent = spark.createDataFrame([(u, (u * 7 + 11 * i) % 500, 4.0) for u in range(50) for i in range(20)], "uid bigint, mid bigint, score double")
+    found = {(r["uid"], r["mid"], r["r_mid"]) for r in realtime.possible_pairs(candidates, recent, strong).collect()}
+    similar = {(m, (m + step) % 500) for m in range(500) for step in (1, 2, 3)}
+    pairs = {(u, (u * 7 + i) % 500, (u * 7 + 11 * j) % 500) for u in range(50) for i in range(20) for j in range(20)}
+    wanted = {p for p in pairs if p[1:] in similar}
+    assert wanted and wanted <= found <= pairs
+    assert len(found - wanted) < len(pairs) / 50
