@@ -5,7 +5,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelcast.operators import blocks, collaborative, content, realtime, search
+from reelcast.operators import blocks, collaborative, content, realtime, replay, search
 
 
 def _plan(df) -> str:
@@ -114,3 +114,8 @@ def test_only_pairs_that_may_be_similar_are_looked_up(spark):
     wanted = {p for p in pairs if p[1:] in similar}
     assert wanted and wanted <= found <= pairs
     assert len(found - wanted) < len(pairs) / 50
+
+
+def test_hits_need_only_lists_that_another_follows(spark):
+    versions = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1)], "uid bigint, seq int")
+    assert sorted(tuple(r) for r in replay.followed(versions).select("uid", "seq").collect()) == [(1, 1), (1, 2)]
