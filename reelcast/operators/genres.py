@@ -5,9 +5,10 @@ so 'Music' matches 'Musical' and 'Science' matches 'Science Fiction' but not
 'Sci-Fi'. The label list is a fixed, small literal table, so it is broadcast
 and matched by a nested-loop join that streams the catalog once.
 
-Rollups that count ratings under labels join them to the (genre, mid) pairs
-and combine them per label and user within each task, so what is shuffled is a
-row per pair, and neither a heavily rated movie nor a common label adds skew.
+Rollups that count ratings under labels join them to each movie's list of labels
+and spell the lists out where a user's ratings have come together. So a rating is shuffled
+once for all its labels, the task that joins a heavily rated movie keeps no counts for
+all its users, and a common label adds no skew.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelcast.operators.blocks import block_count
 from reelcast.operators.ranking import rounded_desc, top_k_per_key
 
 # The default genre labels, as written.
@@ -25,6 +27,10 @@ GENRES = ["Action", "Adventure", "Animation", "Comedy", "Crime", "Documentary",
           "Family", "Fantasy", "Foreign", "History", "Horror", "Music", "Mystery", "Romance",
           "Science", "Tv", "Thriller", "War", "Western"]
 
+#: Ratings that a task counts by label and user, on average, and the fewest tasks for it.
+RATINGS_PER_TASK = 500_000
+LEAST_TASKS = 8
+
 
 def label_table(spark: SparkSession, labels: Sequence[str] = GENRES) -> DataFrame:
     return spark.createDataFrame([(g,) for g in labels],
@@ -49,13 +55,16 @@ def top_items_per_genre(matches: DataFrame, scored: DataFrame, k: int = 10) -> D
 def _per_label_user(matches: DataFrame, ratings: DataFrame, keys: list[str]) -> DataFrame:
     """Ratings joined to the labels and reduced per (keys, genre, uid).
 
-    One shuffle feeds both the totals and the distinct raters; its partial
-    aggregate combines each task's rows before the shuffle, and a heavy
-    movie or label is always paired with the user in the shuffle key. The
-    join to the (genre, mid) table is broadcast by adaptive execution when
-    that table is small, and split by its skew handling otherwise.
+    Ratings are dealt out by user before they are counted. Few of them share a label
+    and a user within one movie, so counting them earlier would fill a task's
+    memory without making them fewer. The number of tasks follows the number of ratings, so
+    a task counts as many in a large table as in a small one. The join looks labels up in a
+    hash table, so the many ratings of one movie are not sorted in memory.
     """
-    return (ratings.select(*keys, "mid", "uid", "score").join(matches, "mid")
+    tasks = block_count(ratings.count(), RATINGS_PER_TASK, LEAST_TASKS)
+    labels = matches.groupBy("mid").agg(F.collect_list("genre").alias("labels"))
+    labelled = ratings.select(*keys, "mid", "uid", "score").join(labels.hint("shuffle_hash"), "mid")
+    return (labelled.repartition(tasks, "uid").select(*keys, "uid", "score", F.explode("labels").alias("genre"))
             .groupBy(*keys, "genre", "uid").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s")))
 
 

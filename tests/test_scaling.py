@@ -5,7 +5,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelcast.operators import blocks, collaborative, content, realtime, replay, search
+from reelcast.operators import blocks, collaborative, content, genres, realtime, replay, search
 
 
 def _plan(df) -> str:
@@ -119,3 +119,12 @@ def test_only_pairs_that_may_be_similar_are_looked_up(spark):
 def test_hits_need_only_lists_that_another_follows(spark):
     versions = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1)], "uid bigint, seq int")
     assert sorted(tuple(r) for r in replay.followed(versions).select("uid", "seq").collect()) == [(1, 1), (1, 2)]
+
+
+def test_labels_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(genres, "RATINGS_PER_TASK", 10)
+    matches = spark.createDataFrame([("Drama", 7), ("War", 7), ("War", 8)], "genre string, mid bigint")
+    ratings = spark.createDataFrame([(u, m, 3.0) for u in range(100) for m in (7, 8, 9)], "uid bigint, mid bigint, score double")
+    found = genres.user_genre_affinity(matches, ratings)
+    assert found.rdd.getNumPartitions() == 30
+    assert sorted(tuple(r) for r in found.collect()) == sorted(row for u in range(100) for row in ((u, "Drama", 1, 3.0), (u, "War", 2, 3.0)))
