@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from reelcast.operators import fold_in as fold_in_module
 from reelcast.operators.fold_in import fold_in
 from reelcast.plans import inputs, offline
 
@@ -35,6 +36,15 @@ def test_equals_least_squares(spark, part_ratings):
     assert all(np.allclose(r.features, want[r.uid], atol=1e-8) for r in found)
 
 
+def test_a_group_gets_each_vector_once(spark, monkeypatch):
+    rows, summed = spark.sparkContext.accumulator(0), fold_in_module._summed
+    monkeypatch.setattr(fold_in_module, "_summed", lambda own, other, finish: rows.add(other.num_rows) or summed(own, other, finish))
+    ratings = spark.range(3000).selectExpr("id % 300 as uid", "id % 7 as mid", "1.0 as score")
+    factors = spark.range(50).selectExpr("id as mid", "array(1.0D, double(id)) as features")
+    assert fold_in(ratings, factors, "uid", "mid").count() == 300
+    assert rows.value == 7
+
+
 def test_new_users_get_lists(spark, data_root):
     small = f"{data_root}/sf0.001"
     tables = {n: {r[0]: r.features for r in getattr(inputs, n)(spark, small).collect()} for n in ("user_factors", "movie_factors")}
