@@ -121,6 +121,15 @@ def test_hits_need_only_lists_that_another_follows(spark):
     assert sorted(tuple(r) for r in replay.followed(versions).select("uid", "seq").collect()) == [(1, 1), (1, 2)]
 
 
+def test_changes_of_lists_read_them_once(spark):
+    versions = spark.createDataFrame([(1, 1, 10), (1, 2, 20)], "uid bigint, seq int, batch bigint")
+    lists = spark.createDataFrame([(1, 1, 1, 7), (1, 1, 2, 8), (1, 2, 1, 8)], "uid bigint, seq int, rank int, mid bigint")
+    found = replay.list_changes(versions, lists)
+    assert _plan(found).count("Scan ExistingRDD") == 2
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (10, 1, 7, "added", None, 1), (10, 1, 8, "added", None, 2), (20, 1, 7, "dropped", 1, None), (20, 1, 8, "reranked", 2, 1)]
+
+
 def test_labels_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(genres, "RATINGS_PER_TASK", 10)
     matches = spark.createDataFrame([("Drama", 7), ("War", 7), ("War", 8)], "genre string, mid bigint")
