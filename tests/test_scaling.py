@@ -130,6 +130,15 @@ def test_changes_of_lists_read_them_once(spark):
         (10, 1, 7, "added", None, 1), (10, 1, 8, "added", None, 2), (20, 1, 7, "dropped", 1, None), (20, 1, 8, "reranked", 2, 1)]
 
 
+def test_single_precision_vectors_are_shuffled_as_they_are(spark):
+    users, items = (spark.range(9).select(F.col("id").alias(key), F.array(F.col("id").cast("float"), F.lit(1.5).cast("float")).alias("features"))
+                    for key in ("uid", "mid"))
+    double = lambda df: df.withColumn("features", F.col("features").cast("array<double>"))
+    found = blocks.top_k_dot_products(users, items, 3)
+    assert "array<double>" not in _plan(found)
+    assert sorted(found.collect()) == sorted(blocks.top_k_dot_products(double(users), double(items), 3).collect())
+
+
 def test_labels_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(genres, "RATINGS_PER_TASK", 10)
     matches = spark.createDataFrame([("Drama", 7), ("War", 7), ("War", 8)], "genre string, mid bigint")
