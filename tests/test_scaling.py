@@ -146,3 +146,14 @@ def test_labels_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     found = genres.user_genre_affinity(matches, ratings)
     assert found.rdd.getNumPartitions() == 30
     assert sorted(tuple(r) for r in found.collect()) == sorted(row for u in range(100) for row in ((u, "Drama", 1, 3.0), (u, "War", 2, 3.0)))
+
+
+def test_ratings_are_split_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "GROUPED_ROWS", 10)
+    ratings = spark.createDataFrame([(u, m, 3.0, 5) for u in range(60) for m in (7, 7, 8)], "uid bigint, mid bigint, score double, timestamp bigint")
+    found = collaborative.split_ratings(ratings)
+    plan = _plan(found)
+    # Nothing is grouped before the only shuffle.
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert found.rdd.getNumPartitions() == 18
+    assert sorted(tuple(r) for r in found.drop("side").collect()) == sorted(tuple(r) for r in ratings.collect())
