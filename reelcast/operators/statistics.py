@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.time import yearmonth
+from reelcast.operators.blocks import deal_out
 from reelcast.operators.ranking import top_k_per_key
 
 # The half-star scale of valid scores: 0.5, 1.0, ..., 5.0.
@@ -86,8 +87,11 @@ def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
 
 
 def duplicate_ratings_report(ratings: DataFrame) -> DataFrame:
-    """Pairs rated more than once, with how their repeated rows differ."""
-    versions = ratings.groupBy("uid", "mid", "score", "timestamp").agg(F.count(F.lit(1)).alias("n"))
+    """Pairs rated more than once, with how their repeated rows differ.
+
+    A pair's rows come together once, before they are counted, since most pairs have a single one.
+    """
+    versions = deal_out(ratings, "uid", "mid").groupBy("uid", "mid", "score", "timestamp").agg(F.count(F.lit(1)).alias("n"))
     by_score = versions.groupBy("uid", "mid", "score").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_versions"),
         F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1"))

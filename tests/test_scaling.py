@@ -5,7 +5,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelcast.operators import blocks, collaborative, content, genres, realtime, replay, search
+from reelcast.operators import blocks, collaborative, content, genres, realtime, replay, search, statistics
 
 
 def _plan(df) -> str:
@@ -157,3 +157,14 @@ def test_ratings_are_split_in_tasks_of_bounded_size(spark, monkeypatch):
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
     assert found.rdd.getNumPartitions() == 18
     assert sorted(tuple(r) for r in found.drop("side").collect()) == sorted(tuple(r) for r in ratings.collect())
+
+
+def test_repeated_ratings_are_counted_after_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "GROUPED_ROWS", 10)
+    ratings = spark.createDataFrame([(u, m, s, t) for u in range(60) for m, s, t in ((7, 3.0, 5), (7, 3.0, 5), (7, 4.0, 9), (8, 3.0, 5))],
+                                    "uid bigint, mid bigint, score double, timestamp bigint")
+    found = statistics.duplicate_ratings_report(ratings)
+    plan = _plan(found)
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert found.rdd.getNumPartitions() == 24
+    assert sorted(tuple(r) for r in found.collect()) == [(u, 7, 3, 1, 2, 5, 9) for u in range(60)]
